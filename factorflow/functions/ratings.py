@@ -15,10 +15,10 @@ def is_real_rating(rating: Column | str, min_abs_rating: float = 1.0) -> Column:
     on NaN under ANSI mode.
     """
     r = F.col(rating) if isinstance(rating, str) else rating
-    return F.coalesce(~F.isnan(r) & (F.abs(r) >= F.lit(min_abs_rating)), F.lit(False))
+    return F.coalesce(r.isNotNull() & ~F.isnan(r) & (F.abs(r) >= F.lit(min_abs_rating)), F.lit(False))
 
 
 def is_usable_rating(rating: Column | str) -> Column:
     """True for an evaluation rating: non-null and not NaN."""
     r = F.col(rating) if isinstance(rating, str) else rating
-    return F.coalesce(~F.isnan(r), F.lit(False))
+    return F.coalesce(r.isNotNull() & ~F.isnan(r), F.lit(False))

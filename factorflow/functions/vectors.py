@@ -37,7 +37,7 @@ def norm(u: Column | str, rank: int) -> Column:
 
 
 def is_finite(x: Column) -> Column:
-    return F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False))
+    return F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False))
 
 
 def is_servable_vector(vec: Column | str, rank: int) -> Column:

@@ -28,7 +28,7 @@ servable AS (
   SELECT f.kind, f.id, f.version, f.features FROM factors f
   JOIN model_versions m ON m.version = f.version AND m.finished_at IS NOT NULL
   WHERE f.features IS NOT NULL AND len(f.features) = 8
-    AND list_bool_and(list_transform(f.features, x -> x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+    AND list_bool_and(list_transform(f.features, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
 ),
 model AS (
   SELECT kind, id, version, features FROM (
@@ -41,7 +41,7 @@ newest AS (
 
 # Element f of the seeded initial vector of an id, as a DuckDB list.
 INIT_VECTOR_SQL = (
-    "list_transform(range(8), f -> ('0x' || substr(md5(concat_ws(':', '42', {kind}, CAST({id} AS VARCHAR), "
+    "list_transform(range(8), lambda f: ('0x' || substr(md5(concat_ws(':', '42', {kind}, CAST({id} AS VARCHAR), "
     "CAST(f AS VARCHAR))), 1, 8))::BIGINT / 4294967296.0::DOUBLE)"
 )
 
