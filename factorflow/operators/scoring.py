@@ -27,17 +27,17 @@ def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold
     when its measured size is under the broadcast threshold, and adaptive
     execution splits a hot item's partition on the pair side.
     """
-    users = side(model, "u", "user_id", "_u")
-    items = side(model, "i", "item_id", "_v")
+    users = side(model, "u", "user_id", "_model_u")
+    items = side(model, "i", "item_id", "_model_v")
     joined = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
     if cold_start == "init":
-        u = F.coalesce(F.col("_u"), init_vector("u", F.col("user_id"), config.rank, config.seed))
-        v = F.coalesce(F.col("_v"), init_vector("i", F.col("item_id"), config.rank, config.seed))
+        u = F.coalesce(F.col("_model_u"), init_vector("u", F.col("user_id"), config.rank, config.seed))
+        v = F.coalesce(F.col("_model_v"), init_vector("i", F.col("item_id"), config.rank, config.seed))
     elif cold_start == "null":
-        u, v = F.col("_u"), F.col("_v")
+        u, v = F.col("_model_u"), F.col("_model_v")
     else:
         raise ValueError(f"unknown cold_start rule {cold_start!r}")
-    return joined.withColumn(user_vec, u).withColumn(item_vec, v).drop("_u", "_v")
+    return joined.withColumn(user_vec, u).withColumn(item_vec, v).drop("_model_u", "_model_v")
 
 
 def predict(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",
