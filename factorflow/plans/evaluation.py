@@ -12,6 +12,7 @@ from factorflow.operators import evaluation as E
 from factorflow.operators import factors as FX
 from factorflow.operators.ratings import dedupe_by_seq, observed_ratings
 from factorflow.operators.scoring import predict
+from factorflow.operators.scoring_asof import score_as_of
 from factorflow.plans.model import load_model, servable
 from factorflow.plans.sql_parts import FACTORS_CTE_SQL, OBSERVED_CTE_SQL, dot_sql, init_vector_sql
 from factorflow.sources.tables import read_table
@@ -165,23 +166,6 @@ SELECT (SELECT model_version FROM newest) AS model_version, count(*) AS n,
   sqrt(avg((rating - p) * (rating - p))) AS rmse FROM s"""
 
 
-def score_as_of(rows: DataFrame, vectors_by_version: DataFrame, version_col: str, config: ModelConfig) -> DataFrame:
-    """Score rows with the model as of the version named in ``version_col``.
-
-    Each id takes its vector as of that version (or its initial vector);
-    the join key includes the version, so every row sees exactly one model.
-    """
-    users = vectors_by_version.where(F.col("kind") == "u").select(
-        F.col("id").alias("user_id"), F.col("as_of_version").alias(version_col), F.col("features").alias("_u"))
-    items = vectors_by_version.where(F.col("kind") == "i").select(
-        F.col("id").alias("item_id"), F.col("as_of_version").alias(version_col), F.col("features").alias("_v"))
-    j = rows.join(users, ["user_id", version_col], "left").join(items, ["item_id", version_col], "left")
-    u = F.coalesce("_u", init_vector("u", F.col("user_id"), config.rank, config.seed))
-    v = F.coalesce("_v", init_vector("i", F.col("item_id"), config.rank, config.seed))
-    ids = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
-    return j.withColumn("prediction", F.when(ids, dot(u, v, config.rank))).drop("_u", "_v")
-
-
 def rmse_by_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation RMSE of every finished version, to see whether versions improve."""
     cfg = DEFAULT_CONFIG
