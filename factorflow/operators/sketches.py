@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers need not have this package installed: the kernels below are
+# shipped with their helpers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY = T.StructType([T.StructField("key", T.LongType()), T.StructField("count", T.LongType())])
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
-MODULES = ["ratings", "model", "scoring", "evaluation", "reports", "files", "training", "sketches_exact"]
+MODULES = ["ratings", "model", "scoring", "evaluation", "reports", "files", "training", "neighbors"]
 
 
 def cases():
