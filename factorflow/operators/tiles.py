@@ -37,9 +37,16 @@ def num_blocks_for(vectors: DataFrame, block_size: int) -> int:
     return max(1, math.ceil(vectors.count() / block_size))
 
 
-def pack_blocks(vectors: DataFrame, num_blocks: int, prefix: str) -> DataFrame:
-    """(id, features) -> one row per block: (<prefix>_blk, <prefix>_ids, <prefix>_flat)."""
-    blk = F.pmod(F.xxhash64("id"), F.lit(num_blocks)).cast("int")
+def hash_block(id_col: F.Column, num_blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(num_blocks)).cast("long")
+
+
+def pack_blocks(vectors: DataFrame, num_blocks: int | None, prefix: str, block: F.Column | None = None) -> DataFrame:
+    """(id, features) -> one row per block: (<prefix>_blk, <prefix>_ids, <prefix>_flat).
+
+    Blocks are ``hash(id) mod num_blocks`` unless a ``block`` column is given.
+    """
+    blk = block if block is not None else hash_block(F.col("id"), num_blocks)
     packed = vectors.groupBy(blk.alias("blk")).agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias("m"))
     return packed.select(
         F.col("blk").alias(f"{prefix}_blk"),
@@ -53,7 +60,7 @@ def tiles(left: DataFrame, right: DataFrame, left_blocks: int, right_blocks: int
     replicated block key (each left block is repeated once per right block)."""
     lp = pack_blocks(left, left_blocks, "l")
     rp = pack_blocks(right, right_blocks, "r")
-    lx = lp.withColumn("r_blk", F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))))
+    lx = lp.withColumn("r_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(right_blocks - 1).cast("long"))))
     return lx.join(rp, "r_blk")
 
 
@@ -127,13 +134,18 @@ def score_tiles(left: DataFrame, right: DataFrame, rank: int, block_size: int, k
     t = tiles(left, right, lb, rb)
     if mask is not None:
         m = mask.select(
-            F.pmod(F.xxhash64(F.col("left_id")), F.lit(lb)).cast("int").alias("l_blk"),
-            F.pmod(F.xxhash64(F.col("right_id")), F.lit(rb)).cast("int").alias("r_blk"),
+            hash_block(F.col("left_id"), lb).alias("l_blk"), hash_block(F.col("right_id"), rb).alias("r_blk"),
             "left_id", "right_id",
         ).groupBy("l_blk", "r_blk").agg(F.collect_list("left_id").alias("mask_l"),
                                          F.collect_list("right_id").alias("mask_r"))
         t = t.join(m, ["l_blk", "r_blk"], "left")
-    kernel = tile_kernel(rank, k, cosine, exclude_self, mask is not None)
+    return score_tile_frame(t, rank, k, cosine, exclude_self, mask is not None)
+
+
+def score_tile_frame(t: DataFrame, rank: int, k: int | None, cosine: bool = False, exclude_self: bool = False,
+                     has_mask: bool = False) -> DataFrame:
+    """Score a frame of tiles (l_blk, r_blk, l_ids, l_flat, r_ids, r_flat[, mask_l, mask_r])."""
+    kernel = tile_kernel(rank, k, cosine, exclude_self, has_mask)
     return t.groupBy("l_blk", "r_blk").applyInPandas(kernel, TOPK_SCHEMA)
 
 
