@@ -19,25 +19,35 @@ def side(model: DataFrame, kind: str, id_name: str, vec_name: str) -> DataFrame:
     return model.where(F.col("kind") == kind).select(F.col("id").alias(id_name), F.col("features").alias(vec_name))
 
 
+def complete_side(ids: DataFrame, side_df: DataFrame, id_name: str, vec_name: str, kind: str,
+                  config: ModelConfig) -> DataFrame:
+    """A side's vectors plus seeded initial vectors for the ids of ``ids``
+    that it lacks. Initial vectors are built once per distinct id, so a hot
+    unknown id costs one hash computation, not one per row."""
+    distinct = ids.select(id_name).where(F.col(id_name).isNotNull()).distinct()
+    missing = distinct.join(side_df.select(id_name), id_name, "left_anti")
+    filled = missing.withColumn(vec_name, init_vector(kind, F.col(id_name), config.rank, config.seed))
+    return side_df.unionByName(filled)
+
+
 def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",
                    user_vec: str = "user_vec", item_vec: str = "item_vec") -> DataFrame:
     """Left-join each pair to its user and item vectors.
 
     Both joins are equi-joins on the id; Catalyst broadcasts a side only
     when its measured size is under the broadcast threshold, and adaptive
-    execution splits a hot item's partition on the pair side.
+    execution splits a hot item's partition on the pair side. Under the
+    ``'init'`` rule each side is first completed with initial vectors for
+    the pair ids it lacks, so every non-null id finds a vector.
     """
-    users = side(model, "u", "user_id", "_model_u")
-    items = side(model, "i", "item_id", "_model_v")
-    joined = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+    users = side(model, "u", "user_id", user_vec)
+    items = side(model, "i", "item_id", item_vec)
     if cold_start == "init":
-        u = F.coalesce(F.col("_model_u"), init_vector("u", F.col("user_id"), config.rank, config.seed))
-        v = F.coalesce(F.col("_model_v"), init_vector("i", F.col("item_id"), config.rank, config.seed))
-    elif cold_start == "null":
-        u, v = F.col("_model_u"), F.col("_model_v")
-    else:
+        users = complete_side(pairs, users, "user_id", user_vec, "u", config)
+        items = complete_side(pairs, items, "item_id", item_vec, "i", config)
+    elif cold_start != "null":
         raise ValueError(f"unknown cold_start rule {cold_start!r}")
-    return joined.withColumn(user_vec, u).withColumn(item_vec, v).drop("_model_u", "_model_v")
+    return pairs.join(users, "user_id", "left").join(items, "item_id", "left")
 
 
 def predict(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",
