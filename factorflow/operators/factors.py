@@ -19,14 +19,17 @@ from factorflow.functions.vectors import (
 KEY = ["kind", "id"]
 
 
-def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+def factor_table(user_factors: DataFrame, item_factors: DataFrame, dedupe: bool = True) -> DataFrame:
     """Union both factor tables as (kind, id, version, features, saved_at).
 
-    Rows equal in (id, version) are replayed copies and count once.
+    Rows equal in (id, version) are replayed copies. With ``dedupe`` they
+    count once; resolving a vector by highest version needs no de-duplication
+    (copies are identical), which saves a shuffle.
     """
     users = user_factors.select(F.lit("u").alias("kind"), F.col("user_id").alias("id"), "version", "features", "saved_at")
     items = item_factors.select(F.lit("i").alias("kind"), F.col("item_id").alias("id"), "version", "features", "saved_at")
-    return users.unionByName(items).dropDuplicates(["kind", "id", "version"])
+    both = users.unionByName(items)
+    return both.dropDuplicates(["kind", "id", "version"]) if dedupe else both
 
 
 def finished_versions(model_versions: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def latest_finished_model(user_factors: DataFrame, item_factors: DataFrame, mode
                           rank: int) -> DataFrame:
     """Each id's servable vector in the newest finished version:
     (kind, id, version, features)."""
-    rows = servable_rows(factor_table(user_factors, item_factors), model_versions, rank)
+    rows = servable_rows(factor_table(user_factors, item_factors, dedupe=False), model_versions, rank)
     return latest_vectors(rows)
 
 

@@ -21,13 +21,15 @@ def side(model: DataFrame, kind: str, id_name: str, vec_name: str) -> DataFrame:
 
 def complete_side(ids: DataFrame, side_df: DataFrame, id_name: str, vec_name: str, kind: str,
                   config: ModelConfig) -> DataFrame:
-    """A side's vectors plus seeded initial vectors for the ids of ``ids``
-    that it lacks. Initial vectors are built once per distinct id, so a hot
-    unknown id costs one hash computation, not one per row."""
+    """Vectors for the distinct non-null ids of ``ids``: the side's vector, or
+    the seeded initial vector when the side lacks one.
+
+    Initial vectors are built once per distinct id, so a hot unknown id
+    costs one hash computation, not one per row; the side is read once.
+    """
     distinct = ids.select(id_name).where(F.col(id_name).isNotNull()).distinct()
-    missing = distinct.join(side_df.select(id_name), id_name, "left_anti")
-    filled = missing.withColumn(vec_name, init_vector(kind, F.col(id_name), config.rank, config.seed))
-    return side_df.unionByName(filled)
+    init = init_vector(kind, F.col(id_name), config.rank, config.seed)
+    return distinct.join(side_df, id_name, "left").withColumn(vec_name, F.coalesce(F.col(vec_name), init))
 
 
 def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",

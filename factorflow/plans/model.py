@@ -13,13 +13,16 @@ from factorflow.session import fresh_dir
 from factorflow.sources.tables import read_table
 
 
-def factor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both factor tables in long form, replayed rows once."""
-    return FX.factor_table(read_table(spark, tables_dir, "user_factors"), read_table(spark, tables_dir, "item_factors"))
+def factor_rows(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Both factor tables in long form; with ``dedupe`` replayed rows count once."""
+    return FX.factor_table(read_table(spark, tables_dir, "user_factors"), read_table(spark, tables_dir, "item_factors"),
+                           dedupe)
 
 
 def servable(spark: SparkSession, tables_dir: str, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    return FX.servable_rows(factor_rows(spark, tables_dir), read_table(spark, tables_dir, "model_versions"), config.rank)
+    """Servable factor rows; replayed copies may repeat (they are identical)."""
+    rows = factor_rows(spark, tables_dir, dedupe=False)
+    return FX.servable_rows(rows, read_table(spark, tables_dir, "model_versions"), config.rank)
 
 
 def load_model(spark: SparkSession, tables_dir: str, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,7 +54,8 @@ def snapshot_model(spark: SparkSession, tables_dir: str, as_of: int = 5, out_dir
     """Materialize the model state as of one version, rows as stored, and
     write it as a table. Returns the table read back."""
     out = out_dir or fresh_dir(spark, "snapshot_model")
-    snap = FX.snapshot(factor_rows(spark, tables_dir), as_of).select("kind", "id", "version", "features", "saved_at")
+    rows = factor_rows(spark, tables_dir, dedupe=False)
+    snap = FX.snapshot(rows, as_of).select("kind", "id", "version", "features", "saved_at")
     snap.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
