@@ -1,6 +1,7 @@
 """The distributed epoch equals sequential SGD in (stratum, user, item) order."""
 
 import hashlib
+import math
 
 import pytest
 
@@ -58,3 +59,42 @@ def test_epochs_equal_sequential_sgd(spark, blocks, partitions):
     assert set(got) == set(want)
     for key, vec in want.items():
         assert got[key] == pytest.approx(vec, abs=1e-12)
+
+
+def planted_ratings(n_users=200, n_items=100, keep=0.3):
+    # Made-up planted low-rank data: rating = 1 + (4 / 3) * (u . v) with rank-3
+    # vectors from the seeded hash under another seed, ~30% of pairs kept.
+    def vec(kind, i):
+        return [int(hashlib.md5(f"7:{kind}:{i}:{f}".encode()).hexdigest()[:8], 16) / 2 ** 32 for f in range(3)]
+    rows = []
+    for u in range(n_users):
+        for i in range(n_items):
+            h = int(hashlib.md5(f"keep:{u}:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32
+            if h < keep:
+                r = 1 + (4 / 3) * sum(a * b for a, b in zip(vec("u", u), vec("i", i)))
+                test = int(hashlib.md5(f"test:{u}:{i}".encode()).hexdigest()[:8], 16) % 5 == 0
+                rows.append((u, i, r, test))
+    return rows
+
+
+def test_held_out_rmse_falls_on_planted_data(spark):
+    from pyspark.sql import functions as F
+
+    from factorflow.operators.training import EpochRunner
+    from factorflow.plans.training import rmse_of
+
+    cfg = ModelConfig(rank=8, num_blocks=4)
+    df = spark.createDataFrame(planted_ratings(), "user_id long, item_id long, rating double, is_test boolean")
+    train = df.where(~F.col("is_test")).drop("is_test")
+    test = df.where(F.col("is_test")).drop("is_test")
+    runner = EpochRunner(spark, train, cfg)
+    current = runner.start_from(spark.createDataFrame([], "kind string, id long, features array<double>"))
+    curve = []
+    for _ in range(6):
+        current = runner.epoch(current)
+        curve.append(rmse_of(test, current, cfg).first()["rmse"])
+    mean = train.agg(F.avg("rating")).first()[0]
+    baseline = test.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
+    assert all(map(math.isfinite, curve))
+    assert curve[-1] < curve[0]
+    assert curve[-1] < baseline
