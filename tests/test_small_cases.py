@@ -131,3 +131,25 @@ def test_merge_factor_updates_keeps_untouched(spark):
                                "kind string, id long, version long, features array<double>, saved_at timestamp_ntz")
     got = {r.id: (r.version, r.features) for r in FX.merge_factor_updates(df, 2, 3).collect()}
     assert got == {1: (3, [3.0]), 2: (1, [2.0]), 3: (3, None)}
+
+
+def test_read_rating_text_keeps_cr_and_numbers_lines(spark, tmp_dir):
+    from factorflow.sources.rating_file import read_rating_text
+
+    # Made-up export: BOM, CRLF endings, a fourth column, a blank line, no final newline.
+    text = "﻿1\t2\t4\r\n3\t4\t5\t1753572516\r\n\r\n5\t6\t3"
+    with open(f"{tmp_dir}/ratings_a.tsv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    with open(f"{tmp_dir}/ratings_b.tsv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(f"{k}\t{k}\t{1 + k % 5}\n" for k in range(1, 2001)))
+    lines = read_rating_text(spark, f"{tmp_dir}/*.tsv")
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    # The text reader drops a file's leading byte-order mark itself.
+    assert got[("ratings_a.tsv", 1)] == "1\t2\t4\r"
+    assert got[("ratings_a.tsv", 3)] == "\r"
+    assert got[("ratings_a.tsv", 4)] == "5\t6\t3"
+    assert sorted(k for f, k in got if f == "ratings_b.tsv") == list(range(1, 2001))
+    assert got[("ratings_b.tsv", 1500)] == "1500\t1500\t1"
+    parsed = {r.line_no: (r.reason, r.user_id) for r in parse_rating_lines(lines).collect()
+              if r.file_name.endswith("ratings_a.tsv")}
+    assert parsed == {1: (None, 0), 2: (None, 2), 3: ("blank", None), 4: (None, 4)}
