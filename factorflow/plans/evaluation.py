@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.config import DEFAULT_CONFIG, ModelConfig
+from factorflow.config import DEFAULT_CONFIG
 from factorflow.functions.ratings import is_real_rating
-from factorflow.functions.vectors import clamp, dot, init_vector
+from factorflow.functions.vectors import clamp
 from factorflow.operators import evaluation as E
 from factorflow.operators import factors as FX
 from factorflow.operators.ratings import dedupe_by_seq, observed_ratings

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from factorflow.config import ModelConfig
 from factorflow.operators import evaluation as E
