@@ -241,3 +241,15 @@ vecs AS (
 s AS (SELECT batch_no, model_version, rating, {dot_sql("u", "v")} AS pr FROM vecs)
 SELECT batch_no, max(model_version) AS model_version, count(*) AS n,
   sqrt(avg((rating - pr) * (rating - pr))) AS rmse FROM s GROUP BY batch_no"""
+
+
+def rmse_by_rating_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the latest finished model: per true rating value of the
+    evaluation set, the row count, mean prediction and RMSE."""
+    res = E.residuals(_holdout(spark, tables_dir), load_model(spark, tables_dir), DEFAULT_CONFIG)
+    return res.groupBy("rating").agg(*E.rmse_aggs(F.col("residual")), F.avg("prediction").alias("mean_prediction"))
+
+
+RMSE_BY_RATING_VALUE_SQL = f"""WITH {SCORED_HOLDOUT_CTE_SQL}
+SELECT rating, count(*) AS n, sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse,
+  avg(prediction) AS mean_prediction FROM scored GROUP BY rating"""
