@@ -35,20 +35,26 @@ def user_rating_stats(observed: DataFrame) -> DataFrame:
         F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
 
 
-def total_pairs(observed: DataFrame) -> DataFrame:
-    """One row, ``total``: the number of observed pairs."""
-    return observed.agg(F.count(F.lit(1)).alias("total"))
+def total_of(counts: DataFrame, count_col: str = "ratings") -> DataFrame:
+    """One row: the sum of per-key pair counts, i.e. all observed pairs.
+
+    Summing an aggregate already computed lets the plan reuse its shuffle
+    instead of aggregating the rating log a second time.
+    """
+    return counts.agg(F.sum(count_col).cast("long").alias("total"))
 
 
-def with_share(counts: DataFrame, observed: DataFrame, count_col: str = "ratings") -> DataFrame:
-    """Add ``share = count / all observed pairs`` via a one-row broadcast join."""
-    return (counts.join(F.broadcast(total_pairs(observed)), how="inner")
+def with_share(rows: DataFrame, counts: DataFrame, count_col: str = "ratings") -> DataFrame:
+    """Add ``share = count / all observed pairs`` via a one-row broadcast join;
+    ``counts`` holds one count per key over every observed pair."""
+    return (rows.join(F.broadcast(total_of(counts, count_col)), how="inner")
             .withColumn("share", F.col(count_col) / F.col("total")).drop("total"))
 
 
 def item_rating_stats(observed: DataFrame) -> DataFrame:
     """Per item: observed pairs, mean, population spread and share of all pairs."""
-    return with_share(observed.groupBy("item_id").agg(*rating_profile()), observed)
+    stats = observed.groupBy("item_id").agg(*rating_profile())
+    return with_share(stats, stats)
 
 
 def item_popularity_top_n(observed: DataFrame, n: int = 100) -> DataFrame:
@@ -60,7 +66,7 @@ def item_popularity_top_n(observed: DataFrame, n: int = 100) -> DataFrame:
     counts = observed.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"))
     top = counts.orderBy(F.desc("ratings"), F.asc("item_id")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ratings"), F.asc("item_id"))).cast("int"))
-    return with_share(ranked, observed).select("rank", "item_id", "ratings", "share")
+    return with_share(ranked, counts).select("rank", "item_id", "ratings", "share")
 
 
 def batch_volume_report(log: DataFrame, min_abs_rating: float = 1.0) -> DataFrame:
@@ -166,7 +172,7 @@ def stratum_balance(observed: DataFrame, block_counts: DataFrame) -> DataFrame:
 def hot_item_partition_report(observed: DataFrame, num_blocks: int) -> DataFrame:
     """Items whose observed pairs exceed one block's even share, total / B^2."""
     counts = observed.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"))
-    j = counts.join(F.broadcast(total_pairs(observed)), how="inner")
+    j = counts.join(F.broadcast(total_of(counts)), how="inner")
     return (j.where(F.col("ratings") > F.col("total") / F.lit(num_blocks * num_blocks))
             .select("item_id", "ratings", (F.col("ratings") / F.col("total")).alias("share"),
                     F.pmod("item_id", F.lit(num_blocks)).cast("int").alias("item_block")))
