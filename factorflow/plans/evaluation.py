@@ -212,7 +212,9 @@ def prequential_rmse_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     batches = rows.select("batch_no").distinct()
     pick = (batches.join(done, F.col("through_batch") < F.col("batch_no"), "left")
             .groupBy("batch_no").agg(F.max("version").alias("model_version")))
-    by_version = FX.vectors_by_version(servable(spark, tables_dir, cfg), mv)
+    # As-of vectors only for the versions some batch is scored with.
+    used = mv.join(pick.select(F.col("model_version").alias("version")), "version", "left_semi")
+    by_version = FX.vectors_by_version(servable(spark, tables_dir, cfg), used)
     scored = score_as_of(rows.join(pick, "batch_no"), by_version, "model_version", cfg)
     return scored.groupBy("batch_no").agg(F.max("model_version").alias("model_version"),
                                           *E.rmse_aggs(F.col("rating") - F.col("prediction")))
