@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorflow.operators import tiles as TL
+from factorflow.session import fresh_dir
 
 # The assignment kernel ships by value, so workers need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,7 +86,13 @@ def approx_cosine_top_k(vectors: DataFrame, rank: int, k: int, probes: int = 6,
                         max_centroids: int = 4096, kmeans_iterations: int = 4) -> DataFrame:
     """Approximate k most similar other vectors per id: (left_id, right_id, score, rank)."""
     nrm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
-    unit = vectors.withColumn("unit", F.transform("features", lambda x: x / nrm))
+    # The k-means steps, the assignment and the exact fallback all read the
+    # vectors; write them once so their plan is not recomputed each time.
+    spark = vectors.sparkSession
+    path = fresh_dir(spark, "ann_vectors")
+    vectors.select("id", "features", F.transform("features", lambda x: x / nrm).alias("unit")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    vectors, unit = stored.select("id", "features"), stored.select("id", "unit")
     centroids = refine_centroids(unit, choose_centroids(unit, max_centroids), rank, kmeans_iterations)
     p = min(probes, len(centroids))
     assigned = unit.mapInPandas(assign_kernel(centroids, p), _ASSIGNED)
