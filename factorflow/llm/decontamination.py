@@ -12,15 +12,19 @@ BROADCAST_ROWS = 500_000
 """Sketches up to this many rows (about 20 MB) are sent to every executor."""
 
 
-def words(text: str) -> Column:
-    """Runs of letters and digits in lower case."""
-    return F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+def each_shingle(text: str, make) -> Column:
+    """``make`` applied to every run of five words of a text; an empty array if there are fewer.
 
+    Words are runs of letters and digits in lower case. They are passed on as a lambda
+    variable, so that no optimizer rule copies the splitting into the loop over the runs.
+    """
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+    def runs(found: Column) -> Column:
+        starts = F.when(F.size(found) >= SHINGLE, F.sequence(F.lit(1), F.size(found) - (SHINGLE - 1)))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: make(F.slice(found, i, SHINGLE)))
 
-def each_shingle(column: str, make) -> Column:
-    """``make`` applied to every run of five words of the array; an empty array if there are fewer."""
-    starts = F.when(F.size(column) >= SHINGLE, F.sequence(F.lit(1), F.size(column) - (SHINGLE - 1)))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: make(F.slice(column, i, SHINGLE)))
+    return F.transform(F.array(words), runs)[0]
 
 
 def _size_class(column: str) -> Column:
@@ -54,23 +58,21 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     Null or empty texts and items of fewer than five words match nothing. Repeated
     documents or items give one pair. Other columns are ignored.
     """
-    sets = items.select(F.col(item_id).alias("item_id"), words(text).alias("words")).select(
-        "item_id", F.array_distinct(each_shingle("words", lambda s: F.array_join(s, " "))).alias("shingles"))
+    sets = items.select(F.col(item_id).alias("item_id"), F.array_distinct(
+        each_shingle(text, lambda s: F.array_join(s, " "))).alias("shingles"))
     sets = sets.where(F.size("shingles") > 0).distinct()
     sets = written(sets.select("item_id", "shingles", F.size("shingles").alias("n_shingles"), F.xxhash64("item_id", "shingles").alias("item")), "items")
     wanted = written(sketches(sets, threshold), "item-sketches")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
-    split = docs.select(F.xxhash64(doc_id, text).alias("doc_key"), words(text).alias("words"))
-    hashed = split.select("doc_key", F.explode(
-        each_shingle("words", lambda s: F.xxhash64(F.array_join(s, " ")))).alias("hash"))
+    hashed = docs.select(F.xxhash64(doc_id, text).alias("doc_key"), F.explode(
+        each_shingle(text, lambda s: F.xxhash64(F.array_join(s, " ")))).alias("hash"))
     candidates = hashed.join(wanted, "hash").select("doc_key", "item").distinct().join(sets, "item")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(text).alias("text"))
-    held = candidates.join(texts, "doc_key").select("doc_id", "doc_key", "item_id", "shingles", "n_shingles", words("text").alias("words"))
-    shared = F.size(F.array_intersect("shingles", each_shingle("words", lambda s: F.array_join(s, " "))))
-    return (held.select("doc_id", "item_id", "doc_key", shared.alias("n_shared"), "n_shingles")
+    shared = F.size(F.array_intersect("shingles", each_shingle("text", lambda s: F.array_join(s, " "))))
+    return (candidates.join(texts, "doc_key").select("doc_id", "item_id", "doc_key", shared.alias("n_shared"), "n_shingles")
             .where(F.col("n_shared") >= F.col("n_shingles") * threshold - 1e-9).distinct())
 
 

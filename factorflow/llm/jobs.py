@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.llm import decontamination, mixture, sharding, url_filter
+from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, url_filter, warc
 from factorflow.llm.common import n_words, table
+from factorflow.llm.line_dedup import LineIndex
+from factorflow.session import fresh_dir
 
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -40,3 +42,40 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold at least 0.8 of a benchmark item, with the item."""
     return decontamination.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).select(
         "doc_id", "item_id", "n_shared", "n_shingles")
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out third of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like normal text of their language, with the figures behind it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity")
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once lines of earlier documents are taken out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = LineIndex(spark)
+    index.add(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it stands in WARC archives that store equal payloads once."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    records = warc.read_archives(warc.write_archives(pages, fresh_dir(spark, "archives")))
+    id_of = lambda column: F.expr(f"cast(nullif(substring({column}, 10), '') as long)")
+    return records.select(id_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", id_of("refers_to").alias("refers_to"))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return jaccard_join.link_documents(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")

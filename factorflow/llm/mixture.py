@@ -105,3 +105,14 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", size: str |
     mixed = mixed.unionByName(rows.where("size = 0").select("row", "part", "size", F.lit(0).cast("long").alias("taken")))
     mixed = mixed.join(targets, "part").withColumn("taken", F.coalesce("taken", F.lit(0)))
     return unpacked(mixed, docs.columns, ["size", "source_size", "target", "taken"])
+
+
+def draw(docs: DataFrame, source: str = "source", text: str = "text", **options) -> DataFrame:
+    """The documents of the mix, each as often as it is read, with their own columns only.
+
+    A document that the mix reads in part is kept if at least half of it is read. Options are those of ``mix``.
+    """
+    packed = docs.select(F.struct("*").alias("document"), F.col(source).alias("source"), n_words(text).alias("words"))
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    mixed = mix(packed, size="words", **options).select("document", times.alias("times")).where("times > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")
