@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, url_filter, warc
+from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
 from factorflow.llm.common import n_words, table
 from factorflow.llm.line_dedup import LineIndex
 from factorflow.session import fresh_dir
@@ -79,3 +79,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return jaccard_join.link_documents(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur twice."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

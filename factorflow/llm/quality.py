@@ -228,8 +228,9 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", width: float
     rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     log = F.log("perplexity")
     quartiles = rows.where(~F.col("base_failed")).groupBy("language").agg(F.percentile_approx(log, [0.25, 0.75], 10_000).alias("q"))
+    # One row for each language that has a model, so this is as small as the models' index.
     bands = quartiles.select("language", (F.col("q")[0] - width * (F.col("q")[1] - F.col("q")[0])).alias("low"),
                              (F.col("q")[1] + width * (F.col("q")[1] - F.col("q")[0])).alias("high"))
-    judged = rows.join(bands, "language", "left").withColumn(
+    judged = rows.join(F.broadcast(bands), "language", "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(log.between(F.col("low"), F.col("high")), F.lit(False)))
     return unpacked(judged, docs.columns, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "perplexity", "base_failed", "kept"])
