@@ -47,21 +47,21 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:n], values[width - reach:width - reach + n])
 
 
-def segments(pieces: list[bytes], length: int) -> pd.DataFrame:
+def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
     """Runs of neighbouring windows of ``length`` bytes that share their minimizer.
 
-    The minimizer of a window is the smallest hash among its substrings of half the
-    length. It depends on the window's bytes alone, so equal windows share it wherever
+    The minimizer of a window is the smallest hash among its substrings of ``gram``
+    bytes. It depends on the window's bytes alone, so equal windows share it wherever
     they stand. ``whole`` hashes all bytes of a run; ``loops`` marks runs in which the
     minimizer occurs twice, which may repeat themselves.
     """
-    gram = length // 2
     width = length - gram + 1
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    ends = np.cumsum([len(p) for p in pieces])
+    sizes = np.array([len(p) for p in pieces])
+    ends = np.cumsum(sizes)
     valid = np.zeros(len(data) - length + 1, dtype=bool)
-    for end, piece in zip(ends, pieces):
-        valid[end - len(piece):end - length + 1] = True
+    for end, size in zip(ends, sizes):
+        valid[end - size:end - length + 1] = True
     hashes = _hasher(data)
     grams = hashes(np.arange(len(data) - gram + 1), gram)
     lowest = _sliding(grams, width, np.minimum)
@@ -78,23 +78,23 @@ def segments(pieces: list[bytes], length: int) -> pd.DataFrame:
     at = starts[first]
     piece = np.searchsorted(ends, at, side="right")
     return pd.DataFrame({
-        "piece": piece, "start": at - (ends - [len(p) for p in pieces])[piece], "n": counts, "minimizer": values[first].view(np.int64),
+        "piece": piece, "start": at - (ends - sizes)[piece], "n": counts, "minimizer": values[first].view(np.int64),
         "whole": hashes(at, counts + length - 1).view(np.int64), "loops": np.isin(values[first], again)})
 
 
-def _segments_of(batch: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
-    """Segments of a batch of (key, body), with long bodies in overlapping pieces."""
+def _all_segments(parts: Iterator[tuple[int, int, bytes]], length: int, gram: int) -> Iterator[pd.DataFrame]:
+    """Segments of parts of texts, each given as (key, offset in the text, bytes)."""
     keys, offsets, pieces, size = [], [], [], 0
 
     def done() -> pd.DataFrame:
-        found = segments(pieces, length)
+        found = segments(pieces, length, gram)
         return found.assign(key=np.array(keys)[found["piece"]], start=found["start"] + np.array(offsets)[found["piece"]]).drop(columns="piece")
 
-    for key, body in zip(batch["key"], batch["body"]):
-        for offset in range(0, len(body) - length + 1, PIECE):
+    for key, start, part in parts:
+        for offset in range(0, len(part) - length + 1, PIECE):
             keys.append(key)
-            offsets.append(offset)
-            pieces.append(body[offset:offset + PIECE + length - 1])
+            offsets.append(start + offset)
+            pieces.append(part[offset:offset + PIECE + length - 1])
             size += len(pieces[-1])
             if size >= PIECE:
                 yield done()
@@ -103,6 +103,40 @@ def _segments_of(batch: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
         yield done()
 
 
+def repeated_ranges(bodies: DataFrame, length: int) -> DataFrame:
+    """(key, start, end) of byte ranges whose every window of ``length`` bytes occurs elsewhere, from (key, body).
+
+    Three rounds group windows by ever longer minimizers. A run of windows found twice as a
+    whole is settled. If a minimizer comes with different surroundings, one of them only
+    once, as at the edges of a repeated passage, one run of each kind goes on to the next
+    round, which cuts it finer. In the last round every window is its own minimizer, so
+    nothing stays open.
+    """
+    texts, ranges = bodies.where(F.octet_length("body") >= length), None
+    texts = texts.withColumn("starts", F.array(F.lit(0))).withColumn("sizes", F.array(F.octet_length("body")))
+    for gram in (length // 2, length - length // 25, length):
+        def split(batches: Iterator[pd.DataFrame], gram: int = gram) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield from _all_segments(((row.key, start, row.body[start:start + size]) for row in batch.itertuples()
+                                          for start, size in zip(row.starts.tolist(), row.sizes.tolist())), length, gram)
+
+        found = written(texts.mapInPandas(split, "key long, start int, n int, minimizer long, whole long, loops boolean"), "segments")
+        kinds = written(found.groupBy("minimizer", "whole").agg(
+            F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("loops").alias("loops")), "segment-kinds")
+        twice = F.col("times") > 1
+        if gram == length:
+            twice = twice | (F.col("one.n") > 1)  # a window that equals the next one
+        settled = found.join(kinds.where(twice), ["minimizer", "whole"], "left_semi").select(
+            "key", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
+        ranges = settled if ranges is None else ranges.unionByName(settled)
+        if gram < length:
+            mixed = kinds.groupBy("minimizer").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.max("loops").alias("loops"))
+            going_on = kinds.join(mixed.where("least = 1 and (kinds > 1 or loops)"), "minimizer", "left_semi").groupBy(F.col("one.key").alias("key")).agg(
+                F.collect_list("one.start").alias("starts"), F.collect_list(F.col("one.n") + (length - 1)).alias("sizes"))
+            texts = written(texts.select("key", "body").join(going_on, "key").dropDuplicates(["key"]), "open-texts")
+    return ranges
+
+
 def cut(body: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[bytes, int, int]:
     """The bytes outside the ranges, how many are inside, and in how many runs."""
     if starts is None:
@@ -123,10 +157,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     occurrences go, the first included. ``kept`` holds the bytes that are left; a cut can
     fall inside a character.
 
-    Neighbouring windows of a text are grouped by a minimizer, so that equal windows meet
-    under one key. A group of windows found twice as a whole is settled at once. Only where
-    a minimizer comes with different surroundings, at the edges of repeated passages, are
-    single windows compared. All comparisons are counts per hash: no pair of documents is
+    All comparisons are counts per hash (see ``repeated_ranges``): no pair of documents is
     ever formed, and a passage in every document costs no more than others.
 
     A null text is empty. Texts shorter than ``length`` bytes stay as they are. Repeated rows are
@@ -135,41 +166,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     bodies = docs.select(F.xxhash64(doc_id, text).alias("key"), body.alias("body"))
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from _segments_of(batch, length)
-
-    long_bodies = bodies.where(F.octet_length("body") >= length)
-    found = written(long_bodies.mapInPandas(
-        split, "key long, start int, n int, minimizer long, whole long, loops boolean"), "segments")
-    variants = found.groupBy("minimizer", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("loops").alias("loops"))
-    variants = written(variants, "segment-variants")
-    several = variants.groupBy("minimizer").agg(F.count("*").alias("variants")).where("variants > 1")
-    open_ones = variants.where("loops and times = 1").select("minimizer", "one").unionByName(
-        variants.join(several, "minimizer", "left_semi").where("not (loops and times = 1)").select("minimizer", "one"))
-    wanted = open_ones.groupBy(F.col("one.key").alias("wanted_key")).agg(
-        F.collect_list("one.start").alias("starts"), F.collect_list("one.n").alias("counts"), F.collect_list("minimizer").alias("minimizers"))
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                parts = []
-                for start, n, minimizer in zip(row.starts, row.counts, row.minimizers):
-                    part = np.frombuffer(row.body, dtype=np.uint8, count=n + length - 1, offset=start)
-                    parts.append((np.full(n, minimizer), _hasher(part)(np.arange(n), length).view(np.int64), np.arange(start, start + n)))
-                minimizers, hashes, starts = map(np.concatenate, zip(*parts))
-                yield pd.DataFrame({"key": row.key, "minimizer": minimizers, "window": hashes, "start": starts})
-
-    texts = long_bodies.join(wanted, F.col("key") == F.col("wanted_key")).dropDuplicates(["key"])
-    single = written(texts.select("key", "body", "starts", "counts", "minimizers").mapInPandas(
-        windows, "key long, minimizer long, window long, start int"), "windows")
-    twice = single.groupBy("minimizer", "window").agg(F.count("*").alias("times")).where("times > 1")
-    by_window = single.join(twice, ["minimizer", "window"], "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
-    by_segment = found.join(variants.where("times > 1"), ["minimizer", "whole"], "left_semi").select(
-        "key", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
-    ranges = by_window.unionByName(by_segment).groupBy(F.col("key").alias("range_key")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    # Ranges of at least ``length`` bytes whose starts are less than that apart are one range.
+    merged = repeated_ranges(bodies, length).groupBy("key", F.expr(f"start div {length}")).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    ranges = written(merged.groupBy(F.col("key").alias("range_key")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-ranges")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def take_out(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
