@@ -77,19 +77,22 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: in
     return table
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 6000, least: int = 3) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 2000, least: int = 3) -> LanguageModel:
     """Fit a model on a bounded sample of labelled rows.
 
-    At most ``max_rows`` rows, those with the smallest hash of their text, reach the
-    driver. Words and n-grams seen fewer than ``least`` times are left to the shorter
-    n-grams. Rows with a null text
-    or language are not used; without any labelled row every text is undetermined.
+    At most ``max_rows`` different texts, those with the smallest hash, reach the driver.
+    Words and n-grams seen fewer than ``least`` times are left to the shorter n-grams. Rows
+    with a null text or language are not used; without any labelled row every text is
+    undetermined.
     """
-    sample = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-              .select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
-              .orderBy("order", "lang").limit(max_rows).collect())
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
+    # Only hashes are sorted; equal texts count once, however many copies there are.
+    last = rows.select("order").distinct().orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
+    sample = rows.where(F.col("order") <= F.lit(last).cast("long")).groupBy("order").agg(
+        F.min("lang").alias("lang"), F.first("text").alias("text"))
     words: dict[str, Counter] = defaultdict(Counter)
-    for row in sample:
+    for row in sample.toLocalIterator():
         words[row["lang"]].update(LETTERS.findall(row["text"].lower()))
     languages = sorted(words)
     tables = {0: _log_frequencies(words, languages, least)}
