@@ -13,20 +13,24 @@ BROADCAST_ROWS = 500_000
 
 
 def each_shingle(text: str, make) -> Column:
-    """``make`` applied to every run of five words of a text; an empty array if there are fewer.
+    """``make`` applied to the five words of every run of a text; an empty array if there are fewer.
 
     Words are runs of letters and digits in lower case. They are passed on as a lambda
     variable, so that no optimizer rule copies the splitting into the loop over the runs.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
     def runs(found: Column) -> Column:
         starts = F.when(F.size(found) >= SHINGLE, F.sequence(F.lit(1), F.size(found) - (SHINGLE - 1)))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: make(F.slice(found, i, SHINGLE)))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: make(*[F.get(found, i + (n - 1)) for n in range(SHINGLE)]))
 
     return F.transform(F.array(words), runs)[0]
 
 
+def _joined(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
 def _size_class(column: str) -> Column:
     return F.floor(F.log2(F.col(column))).cast("int")
 
@@ -42,8 +46,8 @@ def sketches(items: DataFrame, threshold: float) -> DataFrame:
     """
     largest = F.pow(F.lit(2), _size_class("n_shingles") + 1) - 1
     keep = (largest - F.ceil(largest * threshold - 1e-9) + 1).cast("int")
-    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))))
-    return items.select("item", F.explode(F.slice(hashes, F.lit(1), keep)).alias("hash"))
+    smallest = F.slice(F.array_sort(F.array_distinct("hashes")), F.lit(1), keep)
+    return items.select("item", F.explode(smallest).alias("hash"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -58,22 +62,22 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     Null or empty texts and items of fewer than five words match nothing. Repeated
     documents or items give one pair. Other columns are ignored.
     """
-    sets = items.select(F.col(item_id).alias("item_id"), F.array_distinct(
-        each_shingle(text, lambda s: F.array_join(s, " "))).alias("shingles"))
-    sets = sets.where(F.size("shingles") > 0).distinct()
-    sets = written(sets.select("item_id", "shingles", F.size("shingles").alias("n_shingles"), F.xxhash64("item_id", "shingles").alias("item")), "items")
+    sets = items.select(F.col(item_id).alias("item_id"), F.array_distinct(each_shingle(text, _joined)).alias("shingles"),
+                        each_shingle(text, F.xxhash64).alias("hashes"))
+    sets = sets.where(F.size("shingles") > 0).dropDuplicates(["item_id", "shingles"])
+    sets = written(sets.select("item_id", "shingles", "hashes", F.size("shingles").alias("n_shingles"), F.xxhash64("item_id", "shingles").alias("item")), "items")
     wanted = written(sketches(sets, threshold), "item-sketches")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
-    hashed = docs.select(F.xxhash64(doc_id, text).alias("doc_key"), F.explode(
-        each_shingle(text, lambda s: F.xxhash64(F.array_join(s, " ")))).alias("hash"))
-    candidates = hashed.join(wanted, "hash").select("doc_key", "item").distinct().join(sets, "item")
+    hashed = docs.select(F.xxhash64(doc_id, text).alias("doc_key"), F.explode(each_shingle(text, F.xxhash64)).alias("hash"))
+    candidates = hashed.join(wanted, "hash").select("doc_key", "item").distinct().join(sets.drop("hashes"), "item")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(text).alias("text"))
-    shared = F.size(F.array_intersect("shingles", each_shingle("text", lambda s: F.array_join(s, " "))))
-    return (candidates.join(texts, "doc_key").select("doc_id", "item_id", "doc_key", shared.alias("n_shared"), "n_shingles")
-            .where(F.col("n_shared") >= F.col("n_shingles") * threshold - 1e-9).distinct())
+    shared = F.size(F.array_intersect("shingles", each_shingle("text", _joined)))
+    # The count is an aggregate, so that the filter on it does not split the text once more.
+    return (candidates.join(texts, "doc_key").groupBy("doc_id", "item_id", "doc_key", "n_shingles").agg(F.max(shared).alias("n_shared"))
+            .where(F.col("n_shared") >= F.col("n_shingles") * threshold - 1e-9))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
