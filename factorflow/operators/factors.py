@@ -183,17 +183,3 @@ def start_vectors(observed: DataFrame, model: DataFrame, rank: int, seed: int) -
 def long_form(vectors: DataFrame) -> DataFrame:
     """One row per vector element: (kind, id, f, value)."""
     return vectors.select(*KEY, F.posexplode("features").alias("f", "value")).withColumn("f", F.col("f").cast("int"))
-
-
-def latest_factor_updates(updates: DataFrame) -> DataFrame:
-    """Reduce per-rating updates to one vector per user and per item.
-
-    A user keeps the update from its highest item id, an item the update
-    from its highest user id; in row-major order that is the last update.
-    """
-    users = updates.groupBy(F.col("user_id").alias("id")).agg(
-        F.max("item_id").alias("source_id"), F.max_by("user_features", "item_id").alias("features"))
-    items = updates.groupBy(F.col("item_id").alias("id")).agg(
-        F.max("user_id").alias("source_id"), F.max_by("item_features", "user_id").alias("features"))
-    return (users.select(F.lit("u").alias("kind"), "id", "source_id", "features")
-            .unionByName(items.select(F.lit("i").alias("kind"), "id", "source_id", "features")))

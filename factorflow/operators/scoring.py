@@ -21,15 +21,17 @@ def side(model: DataFrame, kind: str, id_name: str, vec_name: str) -> DataFrame:
 
 def complete_side(ids: DataFrame, side_df: DataFrame, id_name: str, vec_name: str, kind: str,
                   config: ModelConfig) -> DataFrame:
-    """Vectors for the distinct non-null ids of ``ids``: the side's vector, or
-    the seeded initial vector when the side lacks one.
+    """The side's vectors and a seeded initial vector for each non-null id of
+    ``ids`` that the side lacks.
 
     Initial vectors are built once per distinct id, so a hot unknown id
-    costs one hash computation, not one per row; the side is read once.
+    costs one hash computation, not one per row. The result is a union, not a
+    join: the join that reads it then shuffles it plainly, and adaptive
+    execution can split a hot id.
     """
     distinct = ids.select(id_name).where(F.col(id_name).isNotNull()).distinct()
-    init = init_vector(kind, F.col(id_name), config.rank, config.seed)
-    return distinct.join(side_df, id_name, "left").withColumn(vec_name, F.coalesce(F.col(vec_name), init))
+    missing = distinct.join(side_df.select(id_name), id_name, "left_anti")
+    return side_df.unionByName(missing.withColumn(vec_name, init_vector(kind, F.col(id_name), config.rank, config.seed)))
 
 
 def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",
@@ -41,6 +43,9 @@ def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold
     execution splits a hot item's partition on the pair side. Under the
     ``'init'`` rule each side is first completed with initial vectors for
     the pair ids it lacks, so every non-null id finds a vector.
+
+    Items are joined first. A later aggregate by item then has its own
+    shuffle, behind a map-side sum, and does not keep the hot item in one task.
     """
     users = side(model, "u", "user_id", user_vec)
     items = side(model, "i", "item_id", item_vec)
@@ -49,7 +54,7 @@ def attach_vectors(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold
         items = complete_side(pairs, items, "item_id", item_vec, "i", config)
     elif cold_start != "null":
         raise ValueError(f"unknown cold_start rule {cold_start!r}")
-    return pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+    return pairs.join(items, "item_id", "left").join(users, "user_id", "left")
 
 
 def predict(pairs: DataFrame, model: DataFrame, config: ModelConfig, cold_start: str = "init",
