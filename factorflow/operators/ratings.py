@@ -168,6 +168,11 @@ def rating_log_reason(max_rating: float = 5.0) -> Column:
             .when(~F.isnan(r) & ((r < 0) | (r > max_rating)), "out_of_range"))
 
 
+def missing_id_reason() -> Column:
+    """Which id a log row lacks, NULL when it names a user and an item."""
+    return F.when(F.col("user_id").isNull(), "null_user").when(F.col("item_id").isNull(), "null_item")
+
+
 def validate_rating_log(log: DataFrame, max_rating: float = 5.0) -> DataFrame:
     """Every distinct seq with its first failing check (``reason``), all columns kept."""
     return dedupe_by_seq(log).withColumn("reason", rating_log_reason(max_rating))

@@ -14,8 +14,8 @@ def initial(kind, i, rank):
     return [int(hashlib.md5(f"42:{kind}:{i}:{f}".encode()).hexdigest()[:8], 16) / 2 ** 32 for f in range(rank)]
 
 
-def sequential(rows, cfg, epochs):
-    vec = {}
+def sequential(rows, cfg, epochs, start=None):
+    vec = dict(start or {})
     for u, i, _ in rows:
         vec.setdefault(("u", u), initial("u", u, cfg.rank))
         vec.setdefault(("i", i), initial("i", i, cfg.rank))
