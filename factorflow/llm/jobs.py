@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
-from factorflow.llm.common import n_words, table
+from factorflow.llm.common import n_words, table, written
 from factorflow.llm.line_dedup import LineIndex
 from factorflow.session import fresh_dir
 
@@ -28,7 +28,8 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     rows = table(spark, tables_dir, "documents").select("doc_id", "source", n_words("text").alias("words"))
-    return mixture.mix(rows, size="words").select("doc_id", "size", "source_size", "target", "taken")
+    # The mix reads its input several times; this way the texts are read and counted once.
+    return mixture.mix(written(rows, "word-counts"), size="words").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
