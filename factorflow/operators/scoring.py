@@ -2,7 +2,7 @@
 
 A prediction is ``u . v`` with no bias. Ids without a vector follow the
 cold-start rule: ``'init'`` scores them from their seeded initial vector
-(the reference's behaviour), ``'null'`` leaves the score missing.
+(the default), ``'null'`` leaves the score missing.
 """
 
 from __future__ import annotations
