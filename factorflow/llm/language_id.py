@@ -6,7 +6,9 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress, repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,46 +22,48 @@ UNDETERMINED = "und"
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams of 5 letters down to 1.
 
-    A word seen in training is scored by its own frequency in each language. For
-    any other word the longest n-grams that training knows are used, then shorter
-    ones, one step at a time, each step at a fixed penalty.
+    A word seen in training is scored by its own frequency in each language. Any other
+    word gets the mean of its longest n-grams that training knows. ``tables`` holds the
+    words under 0 and the n-grams of n letters under n.
     """
 
     def __init__(self, languages: list[str], tables: dict[int, dict[str, tuple[float, ...]]]):
         self.languages = languages
-        self.tables = tables
-        self.seen: dict[str, tuple[float, ...]] = {}
-
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        known = self.tables[0].get(word) or self.seen.get(word)
-        if known:
-            return known
+        self.rows: dict[int, dict[str, int]] = {}
+        scores = [(0.0,) * len(languages)]  # row 0: a word that training did not see
+        for n, table in tables.items():
+            self.rows[n] = {entry: row for row, entry in enumerate(table, len(scores))}
+            scores += table.values()
+        self.scores = np.array(scores, dtype=float).reshape(len(scores), len(languages))
+
+    def known_grams(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of a word that training knows."""
         marked = f"<{word}>"
-        scores = (0.0,) * len(self.languages)
         for n in range(5, 0, -1):
-            grams = self.tables[n]
-            found = [grams[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in grams]
+            rows = self.rows[n]
+            found = [rows[gram] for i in range(len(marked) - n + 1) if (gram := marked[i:i + n]) in rows]
             if found:
-                scores = tuple(sum(column) / len(found) for column in zip(*found))
-                break
-        if len(self.seen) >= 200_000:
-            self.seen.clear()
-        self.seen[word] = scores
-        return scores
+                return found
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The best language and the share of the evidence for it, 0 to 1."""
         counts = Counter(LETTERS.findall(text.lower())) if text else {}
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
-        totals = [0.0] * len(self.languages)
-        for word, count in counts.items():
-            for i, score in enumerate(self.word_scores(word)):
-                totals[i] += count * score
-        n = sum(counts.values())
-        best = max(range(len(totals)), key=totals.__getitem__)
+        rows = np.fromiter(map(self.rows[0].get, counts, repeat(0)), int, len(counts))
+        totals = np.fromiter(counts.values(), float, len(counts)) @ self.scores[rows]
+        grams, weights = [], []
+        for word in compress(counts, rows == 0):
+            found = self.known_grams(word)
+            grams += found
+            weights += [counts[word] / len(found)] * len(found) if found else []
+        if grams:
+            totals += np.array(weights) @ self.scores[grams]
+        means = totals / counts.total()
+        best = int(means.argmax())
         # Softmax of the mean score of a word.
-        return self.languages[best], 1 / sum(math.exp(min(0.0, (t - totals[best]) / n)) for t in totals)
+        return self.languages[best], float(1 / np.exp(means - means[best]).sum())
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int) -> dict[str, tuple[float, ...]]:
