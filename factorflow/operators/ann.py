@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by cosine: an inverted-file (IVF) index.
 
-Vectors are assigned to their nearest of C centroids (C about sqrt(n),
-capped, so the centroid table has a proven size bound and ships to every
-task). Each vector is stored in its nearest cluster and searched in its
+Vectors are assigned to their nearest of C centroids. C is sqrt(n) at every
+size, so a billion vectors have 32,000 centroids, a few MB in every task. Each vector is stored in its nearest cluster and searched in its
 ``probes`` nearest clusters, so a query compares against about
 probes * n / C vectors instead of n. Clusters are cut into chunks of at
 most ``block_size`` vectors, so a hot cluster becomes many bounded tiles.
@@ -35,10 +34,9 @@ _ASSIGNED = T.StructType([
 ])
 
 
-def choose_centroids(unit: DataFrame, max_centroids: int) -> np.ndarray:
-    """Unit vectors of about sqrt(n) ids with the smallest id hash (at most ``max_centroids``)."""
-    n = unit.count()
-    c = max(1, min(max_centroids, int(math.ceil(math.sqrt(n)))))
+def choose_centroids(unit: DataFrame) -> np.ndarray:
+    """Unit vectors of the sqrt(n) ids with the smallest id hash."""
+    c = max(1, math.ceil(math.sqrt(unit.count())))
     rows = unit.orderBy(F.xxhash64("id"), "id").limit(c).select("unit").collect()
     return np.array([r["unit"] for r in rows], dtype=np.float64)
 
@@ -66,8 +64,10 @@ def assign_kernel(centroids: np.ndarray, probes: int):
             if pdf.empty:
                 continue
             x = np.stack(pdf["unit"].to_numpy())
-            sim = x @ centroids.T
-            order = np.argsort(-sim, axis=1, kind="stable")[:, :probes]
+            # A slice of rows at a time: similarities take at most about 32 MB.
+            step = max(1, 4_000_000 // len(centroids))
+            order = np.concatenate([np.argsort(-(x[at:at + step] @ centroids.T), axis=1, kind="stable")[:, :probes]
+                                    for at in range(0, len(x), step)])
             yield pd.DataFrame({"id": pdf["id"], "features": pdf["unit"], "home": order[:, 0].astype("int64"),
                                 "probes": [row.astype("int64") for row in order]})
     return kernel
@@ -83,7 +83,7 @@ def _chunked(rows: DataFrame, cluster: str, block_size: int) -> DataFrame:
 
 
 def approx_cosine_top_k(vectors: DataFrame, rank: int, k: int, probes: int = 6, block_size: int = 2048,
-                        max_centroids: int = 4096, kmeans_iterations: int = 4) -> DataFrame:
+                        kmeans_iterations: int = 4) -> DataFrame:
     """Approximate k most similar other vectors per id: (left_id, right_id, score, rank)."""
     nrm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
     # The k-means steps, the assignment and the exact fallback all read the
@@ -93,7 +93,7 @@ def approx_cosine_top_k(vectors: DataFrame, rank: int, k: int, probes: int = 6,
     vectors.select("id", "features", F.transform("features", lambda x: x / nrm).alias("unit")).write.parquet(path)
     stored = spark.read.parquet(path)
     vectors, unit = stored.select("id", "features"), stored.select("id", "unit")
-    centroids = refine_centroids(unit, choose_centroids(unit, max_centroids), rank, kmeans_iterations)
+    centroids = refine_centroids(unit, choose_centroids(unit), rank, kmeans_iterations)
     p = min(probes, len(centroids))
     assigned = unit.mapInPandas(assign_kernel(centroids, p), _ASSIGNED)
     members = _chunked(assigned.select("id", "features", F.col("home").alias("cluster")), "cluster", block_size)

@@ -112,12 +112,8 @@ def tile_kernel(rank: int, k: int | None, cosine: bool, exclude_self: bool, has_
         if exclude_self:
             s[np.equal.outer(lids, rids)] = -np.inf
         if has_mask and row["mask_l"] is not None:
-            lpos = {v: i for i, v in enumerate(lids.tolist())}
-            rpos = {v: i for i, v in enumerate(rids.tolist())}
-            for ml, mr in zip(row["mask_l"], row["mask_r"]):
-                li, ri = lpos.get(int(ml)), rpos.get(int(mr))
-                if li is not None and ri is not None:
-                    s[li, ri] = -np.inf
+            # Blocks are sorted by id and hold every masked id.
+            s[np.searchsorted(lids, row["mask_l"]), np.searchsorted(rids, row["mask_r"])] = -np.inf
         if k is None:
             return pd.DataFrame({"left_id": np.repeat(lids, rids.size), "right_id": np.tile(rids, lids.size),
                                  "score": s.reshape(-1)})
@@ -129,11 +125,15 @@ def tile_kernel(rank: int, k: int | None, cosine: bool, exclude_self: bool, has_
 def score_tiles(left: DataFrame, right: DataFrame, rank: int, block_size: int, k: int | None,
                 cosine: bool = False, exclude_self: bool = False, mask: DataFrame | None = None) -> DataFrame:
     """Score left x right vectors blockwise: all pairs (k=None) or each left
-    id's k best right ids. ``mask`` holds (left_id, right_id) pairs to skip."""
+    id's k best right ids. ``mask`` holds (left_id, right_id) pairs to skip;
+    it names each pair once. Pairs without vectors are dropped first, so a
+    tile's mask is never larger than the tile."""
     lb, rb = num_blocks_for(left, block_size), num_blocks_for(right, block_size)
     t = tiles(left, right, lb, rb)
     if mask is not None:
-        m = mask.select(
+        known = (mask.join(left.select(F.col("id").alias("left_id")), "left_id", "left_semi")
+                 .join(right.select(F.col("id").alias("right_id")), "right_id", "left_semi"))
+        m = known.select(
             hash_block(F.col("left_id"), lb).alias("l_blk"), hash_block(F.col("right_id"), rb).alias("r_blk"),
             "left_id", "right_id",
         ).groupBy("l_blk", "r_blk").agg(F.collect_list("left_id").alias("mask_l"),

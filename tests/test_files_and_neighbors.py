@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from factorflow.operators import tiles as TL
 from factorflow.plans import files, model, neighbors
 from factorflow.sources.prediction_files import read_prediction_files, write_prediction_files
 from tests.conftest import data_root
@@ -54,3 +55,11 @@ def test_top_n_never_recommends_rated_items(spark):
     obs = observed_ratings(spark.read.parquet(f"{d}/rating_log.parquet")).select("user_id", "item_id")
     assert top.join(obs, ["user_id", "item_id"]).count() == 0
     assert top.groupBy("user_id").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+
+
+def test_masked_pairs_without_vectors_never_reach_a_tile(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id long, features array<double>")
+    items = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(1, 6)], "id long, features array<double>")
+    rated = spark.range(20_000).select(F.lit(1).cast("long").alias("left_id"), (F.col("id") + 5).alias("right_id"))
+    top = TL.rank_top_k(TL.score_tiles(users, items, 2, 2, 2, mask=rated), 2)
+    assert {(r.left_id, r["rank"], r.right_id) for r in top.collect()} == {(1, 1, 4), (1, 2, 3), (2, 1, 1), (2, 2, 2)}
