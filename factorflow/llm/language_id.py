@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import compress, repeat
 
@@ -13,28 +12,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorflow.llm.common import unpacked
+from factorflow.llm.common import unpacked, written
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
+UNSEEN = 1e-3
+"""Part of an entry's mean frequency that every language gets, also one that lacks it."""
 
 
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams of 5 letters down to 1.
 
     A word seen in training is scored by its own frequency in each language. Any other
-    word gets the mean of its longest n-grams that training knows. ``tables`` holds the
-    words under 0 and the n-grams of n letters under n.
+    word gets the mean of its longest n-grams that training knows. ``entries`` holds the
+    words under 0 and the n-grams of n letters under n, each with its row in ``scores``;
+    row 0 is for a word that training did not see.
     """
 
-    def __init__(self, languages: list[str], tables: dict[int, dict[str, tuple[float, ...]]]):
-        self.languages = languages
-        self.rows: dict[int, dict[str, int]] = {}
-        scores = [(0.0,) * len(languages)]  # row 0: a word that training did not see
-        for n, table in tables.items():
-            self.rows[n] = {entry: row for row, entry in enumerate(table, len(scores))}
-            scores += table.values()
-        self.scores = np.array(scores, dtype=float).reshape(len(scores), len(languages))
+    def __init__(self, languages: list[str], entries: dict[int, dict[str, int]], scores: np.ndarray):
+        self.languages, self.rows, self.scores = languages, entries, scores
 
     def known_grams(self, word: str) -> list[int]:
         """Rows of the longest n-grams of a word that training knows."""
@@ -66,49 +62,77 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(means - means[best]).sum())
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int) -> dict[str, tuple[float, ...]]:
-    """Per entry its log frequency in each language, less the mean over the languages."""
-    totals = [sum(counts[language].values()) + 1 for language in languages]
-    every = Counter()
-    for language in languages:
-        every.update(counts[language])
-    table = {}
-    for entry, count in every.items():
-        if count >= least:
-            logs = [math.log((counts[language][entry] + 0.1) / total) for language, total in zip(languages, totals)]
-            mean = sum(logs) / len(logs)
-            table[entry] = tuple(x - mean for x in logs)
-    return table
+def _sample(labelled: DataFrame, text: str, lang: str, per_language: int) -> DataFrame:
+    """Different texts of each language: all of them, or about ``per_language`` with the smallest hashes."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
+    # Only hashes are counted; equal texts count once, however many copies there are.
+    sizes = rows.select("lang", "order").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    place = F.col("order") / F.lit(2.0 ** 64) + 0.5
+    chosen = rows.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= per_language)
+    return chosen.groupBy("lang", "order").agg(F.first("text").alias("text"))
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, texts in batch.groupby("lang")["text"]:
+            counts = Counter()
+            for text in texts:
+                counts.update(LETTERS.findall(text.lower()))
+            if counts:
+                yield pd.DataFrame({"lang": name, "letters": 0, "entry": list(counts), "n": list(counts.values())})
+
+
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, words in batch.groupby("lang"):
+            counts = Counter()
+            for word, n in zip(words["entry"], words["n"].tolist()):
+                marked = f"<{word}>"
+                for letters in range(1, 6):
+                    for i in range(len(marked) - letters + 1):
+                        counts[marked[i:i + letters]] += n
+            yield pd.DataFrame({"lang": name, "letters": list(map(len, counts)), "entry": list(counts), "n": list(counts.values())})
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 2000, least: int = 3) -> LanguageModel:
-    """Fit a model on a bounded sample of labelled rows.
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 6000, least: int = 3) -> LanguageModel:
+    """Fit a model on up to about ``per_language`` different texts of every language.
 
-    At most ``max_rows`` different texts, those with the smallest hash, reach the driver.
-    Words and n-grams seen fewer than ``least`` times are left to the shorter n-grams. Rows
-    with a null text or language are not used; without any labelled row every text is
+    Each language has its own sample, so a rare one is learned from as many texts as a
+    common one, or from all it has. The driver gets only the finished tables. Words and
+    n-grams seen fewer than ``least`` times are left to the shorter n-grams. Rows with a
+    null text or language are not used; without any labelled row every text is
     undetermined.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
-    # Only hashes are sorted; equal texts count once, however many copies there are.
-    last = rows.select("order").distinct().orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
-    sample = rows.where(F.col("order") <= F.lit(last).cast("long")).groupBy("order").agg(
-        F.min("lang").alias("lang"), F.first("text").alias("text"))
-    words: dict[str, Counter] = defaultdict(Counter)
-    for row in sample.toLocalIterator():
-        words[row["lang"]].update(LETTERS.findall(row["text"].lower()))
-    languages = sorted(words)
-    tables = {0: _log_frequencies(words, languages, least)}
-    for n in range(1, 6):
-        grams = {language: Counter() for language in languages}
-        for language in languages:
-            for word, count in words[language].items():
-                marked = f"<{word}>"
-                for i in range(len(marked) - n + 1):
-                    grams[language][marked[i:i + n]] += count
-        tables[n] = _log_frequencies(grams, languages, least)
-    return LanguageModel(languages, tables)
+    schema = "lang string, letters int, entry string, n long"
+    total = lambda counts: counts.groupBy("lang", "letters", "entry").agg(F.sum("n").alias("n"))
+    words = written(total(_sample(labelled, text, lang, per_language).mapInPandas(_count_words, schema)), "language-words")
+    counts = written(words.unionByName(total(words.mapInPandas(_count_grams, schema))), "language-counts")
+    totals = {(r["lang"], r["letters"]): r["n"] for r in counts.groupBy("lang", "letters").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted({name for name, _ in totals})
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+    kept = counts.groupBy("letters", "entry").agg(F.sum("n").alias("n"), by_language.alias("of")).where(F.col("n") >= least)
+    names = F.array(*map(F.lit, languages)).cast("array<string>")
+    found = kept.select("letters", "entry", F.transform(names, lambda name: F.coalesce(F.col("of")[name], F.lit(0))).alias("counts")).toArrow()
+    letters = found["letters"].to_numpy()
+    seen = found["counts"].combine_chunks().flatten().to_numpy().reshape(len(letters), len(languages))
+    shares = seen / np.array([[totals.get((name, n), 1) for name in languages] for n in range(6)])[letters]
+    entries: dict[int, dict[str, int]] = {n: {} for n in range(6)}
+    for row, (n, entry) in enumerate(zip(letters.tolist(), found["entry"].to_pylist()), 1):
+        entries[n][entry] = row
+    return LanguageModel(languages, entries, np.vstack([np.zeros((1, len(languages))), _log_frequencies(shares)]))
+
+
+def _log_frequencies(shares: np.ndarray) -> np.ndarray:
+    """Per entry its log frequency in each language, less the mean over the languages.
+
+    An entry that a language lacks gets the same small part of its mean frequency in
+    every language, so that a language with few texts is not favoured for unknown words.
+    """
+    if not shares.size:
+        return shares
+    logs = np.log((1 - UNSEEN) * shares + UNSEEN * shares.mean(axis=1, keepdims=True))
+    return logs - logs.mean(axis=1, keepdims=True)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

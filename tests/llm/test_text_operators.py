@@ -106,6 +106,18 @@ def test_language_of_unseen_words(spark):
     assert model.predict(made_up(10, 99))[0] == "a" and model.predict("wäxé zïwü")[0] == "b"
     tests = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {tuple(r) for r in language_id.identify(tests, model).select("lang_pred", "score").collect()} == {("und", 0.0)}
+    unlabelled = language_id.train(spark.createDataFrame([("some text", None)], "text string, lang string"))
+    assert unlabelled.languages == [] and unlabelled.predict("some text") == ("und", 0.0)
+
+
+def test_a_rare_language_is_learned(spark):
+    """Made-up languages, one with a few texts among thousands of another."""
+    other = str.maketrans("aeioubdk", "äéïöüwxz")
+    rows = [(made_up(20, i), "a") for i in range(3000)] + [(made_up(20, i).translate(other), "b") for i in range(5)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), per_language=100)
+    assert model.languages == ["a", "b"]
+    assert {model.predict(made_up(20, i))[0] for i in range(5000, 5050)} == {"a"}
+    assert {model.predict(made_up(20, i).translate(other))[0] for i in range(5000, 5050)} == {"b"}
 
 
 def test_cuckoo_filter_never_forgets_what_it_holds():
