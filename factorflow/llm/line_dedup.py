@@ -81,11 +81,13 @@ class LineIndex:
     """Which documents hold which lines, for lines that documents come and go with.
 
     ``references`` is the exact table: one row per line key, document and change, with
-    +1 for an added and -1 for a removed document. Cuckoo filters, a set for each shard
-    of the keys, know all keys ever counted. A key of a new batch that no filter knows
+    +1 for an added and -1 for a removed document. Each added batch has its own set of
+    cuckoo filters, one for each shard of its keys, and ``batch`` is the place of that set
+    in ``filters`` (null for a removed document). A key of a new batch that no filter knows
     and that one document of the batch holds cannot be a repeat, so only the remaining
     keys, ``suspects``, are ever counted in the exact table. Removing a document takes
-    its references back; keys that nobody holds any more leave their filter.
+    its references back; keys that nobody holds any more leave the filters they were put
+    into, and no others, where they could erase the fingerprint of another key.
 
     Null or repeated ids are one document each, the null id last. Keys shorter than
     ``min_chars`` are never repeats. Adding nothing, or a table without rows, changes nothing.
@@ -93,7 +95,7 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, min_chars: int = 10, shard_keys: int = 500_000):
         self.spark, self.min_chars, self.shard_keys = spark, min_chars, shard_keys
-        self.references = spark.createDataFrame([], "key binary, doc_id long, change int")
+        self.references = spark.createDataFrame([], "key binary, doc_id long, change int, batch int")
         self.suspects = spark.createDataFrame([], "key binary")
         self.filters: list[tuple[int, DataFrame]] = []
 
@@ -128,27 +130,29 @@ class LineIndex:
         known = self._known(counts.select("key"))
         repeated = counts.where("n > 1").select("key").unionByName(known).unionByName(self.suspects)
         self.suspects = written(repeated.distinct(), "line-suspects")
-        new = counts.select("key").join(known.distinct(), "key", "left_anti") if self.filters else counts.select("key")
-        filters = _sharded(new, n_shards).groupBy("shard").applyInPandas(build, "shard int, table binary")
+        filters = _sharded(counts.select("key"), n_shards).groupBy("shard").applyInPandas(build, "shard int, table binary")
+        self.references = self.references.unionByName(held.withColumns({"change": F.lit(1), "batch": F.lit(len(self.filters))}))
         self.filters = [*self.filters, (n_shards, written(filters, "line-filters"))]
-        self.references = self.references.unionByName(held.withColumn("change", F.lit(1)))
 
     def remove(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
         held = written(self._held(docs, doc_id, text), "line-references")
-        self.references = self.references.unionByName(held.withColumn("change", F.lit(-1)))
+        self.references = self.references.unionByName(held.withColumns({"change": F.lit(-1), "batch": F.lit(None).cast("int")}))
         touched = self.references.join(held.select("key").distinct(), "key", "left_semi")
-        gone = written(touched.groupBy("key").agg(F.sum("change").alias("n")).where("n = 0").select("key"), "line-gone")
+        gone = touched.groupBy("key").agg(F.sum("change").alias("n"), F.collect_set("batch").alias("batches")).where("n = 0")
+        gone = written(gone.select("key", "batches"), "line-gone")
+        # A key that comes back later is only in the filters of its new batches.
+        self.references = self.references.join(gone.select("key"), "key", "left_anti")
 
         def forget(key, rows: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
-            if tables.empty:
+            if tables.empty or rows.empty:
                 return tables
             table = CuckooFilter(table=tables["table"][0])
-            table.remove(rows["hash"].to_numpy()[table.holds(rows["hash"].to_numpy())])
+            table.remove(rows["hash"].to_numpy())
             return tables.assign(table=[table.table.tobytes()])
 
-        left, kept = gone, []
-        for n_shards, filters in self.filters:
-            rest = _sharded(left, n_shards).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
+        kept = []
+        for batch, (n_shards, filters) in enumerate(self.filters):
+            rest = _sharded(gone.where(F.array_contains("batches", batch)), n_shards).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
                 forget, "shard int, table binary")
             kept.append((n_shards, written(rest, "line-filters")))
         self.filters = kept

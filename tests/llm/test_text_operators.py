@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
+from factorflow.llm import decontamination, jaccard_join, language_id, line_dedup, mixture, quality, sharding, substring_dedup, url_filter, warc
 from factorflow.llm.line_dedup import CuckooFilter, LineIndex
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size string"
@@ -140,6 +140,26 @@ def test_line_dedup_is_reversible(spark):
     assert {r.n_dropped for r in index.clean(second).collect()} == {0}
 
 
+def test_removed_lines_leave_other_filters_alone(spark, monkeypatch):
+    """Every key gets the same place in the filters, so each one looks like all others."""
+    monkeypatch.setattr(line_dedup, "_sharded", lambda keys, n_shards: keys.select("key", F.lit(7).cast("long").alias("hash"), F.lit(0).alias("shard")))
+    one, two, three = (spark.createDataFrame([row], "doc_id long, text string") for row in (
+        (1, "a line that stays"), (2, "a line that goes"), (3, "a line that stays")))
+    index = LineIndex(spark)
+    index.add(one)
+    index.add(two)
+    index.remove(two)
+    index.add(three)
+    assert [r.n_dropped for r in index.clean(three).collect()] == [1]
+    index.remove(three)
+    index.remove(one)
+    index.add(two)
+    index.add(one)
+    index.remove(two)
+    index.add(three)
+    assert [r.n_dropped for r in index.clean(three).collect()] == [1]
+
+
 def test_quality_statistics_and_bands(docs):
     rows = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert rows[40].base_failed and rows[40].n_words == 0 and not rows[41].kept and rows[20].kept
