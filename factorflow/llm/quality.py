@@ -131,22 +131,14 @@ class KneserNey:
         return out
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_grams: int = 4_000_000) -> dict[str, KneserNey]:
-    """One model per language from the n-gram counts of all texts.
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, KneserNey]:
+    """One model per language from the counts of every n-gram in all texts.
 
-    The models hold ``max_grams`` n-grams at most (16 bytes each on the executors): if
-    there are more, those seen least often are left to the shorter n-grams.
+    The driver and each Python worker hold all models: up to 32 bytes for each different
+    n-gram of each order.
     """
-    counts = written(count_grams(docs, text, lang), "gram-counts")
-    by_count = sorted(counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("grams")).collect(), reverse=True)
-    least, total = 10_001, 0
-    for row in by_count:
-        total += row["grams"]
-        if total > max_grams:
-            break
-        least = row["n"]
-    kept = counts.where(F.col("n") >= least).toPandas()
-    return {name: KneserNey(rows["gram"].to_numpy(), rows["n"].to_numpy()) for name, rows in kept.groupby("lang")}
+    counts = count_grams(docs, text, lang).toArrow().to_pandas()
+    return {name: KneserNey(rows["gram"].to_numpy(), rows["n"].to_numpy()) for name, rows in counts.groupby("lang")}
 
 
 def total_log_chance(models: dict[str, KneserNey], language: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +183,7 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int]:
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", width: float = 3.0, min_words: int = 50,
-          max_repeated: float = 0.5, max_grams: int = 4_000_000) -> DataFrame:
+          max_repeated: float = 0.5) -> DataFrame:
     """Add text statistics, ``perplexity``, ``base_failed`` and ``kept`` to every row.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more than
@@ -204,7 +196,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", width: float
     perplexity and fails. Equal texts of one language get equal results. Input columns
     with an added name are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text, lang, max_grams))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text, lang))
 
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double")
     def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

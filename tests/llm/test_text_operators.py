@@ -166,6 +166,16 @@ def test_quality_statistics_and_bands(docs):
     assert quality.text_statistics("a b c a b c\n\nx |\nx |") == (10, 10, 2, 1, 6)
 
 
+def test_a_short_text_has_a_model_beside_a_large_language(spark):
+    """Made-up text of random characters, so that nearly all of its 4.2 million n-grams differ."""
+    large = spark.range(42).select(F.col("id").alias("doc_id"), F.lit("large").alias("lang"), F.concat_ws("", F.transform(
+        F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.decode(F.unhex(F.hex(0x4E00 + F.pmod(F.xxhash64("id", i), F.lit(20_000)))), "UTF-16BE"))).alias("text"))
+    small = spark.createDataFrame([(42, "small", "word")], "doc_id long, lang string, text string")
+    models = quality.train(large.unionByName(small))
+    assert set(models) == {"large", "small"} and len(models["small"].levels[-1][0]) == 4
+    assert len(models["large"].levels[-1][0]) > 4_000_000
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([("http://www.EXAMPLE.com/english?q",), ("http://example.com/fr",), ("http://com",), ("x",), (None,)], "url string")
