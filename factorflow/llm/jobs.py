@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.llm import decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
+from factorflow.llm import byte_pairs, decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
 from factorflow.llm.common import n_words, table, written
 from factorflow.llm.line_dedup import LineIndex
 from factorflow.session import fresh_dir
@@ -86,3 +88,17 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more that occur twice."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def round_trip_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to, to compare tokenizer versions.
+
+    ``vocabulary`` is a rank file; by default the public 50k one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = byte_pairs.read_ranks(vocabulary or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    codec = byte_pairs.BytePairs(spark, ranks)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, codec), codec)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_pairs.joined_ids("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("payload", 256).alias("decoded_sha256"))
