@@ -17,6 +17,13 @@ Subpackages:
 * ``streaming`` - Structured Streaming jobs (ingest, train, score).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from factorflow.config import ModelConfig
 
+# Python workers need not have this package installed: functions that run there are shipped by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["ModelConfig"]
