@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.llm import byte_pairs, decontamination, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
+from factorflow.llm import byte_pairs, decontamination, hard_negatives, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
 from factorflow.llm.common import n_words, table, written
 from factorflow.llm.line_dedup import LineIndex
 from factorflow.session import fresh_dir
@@ -102,3 +102,10 @@ def round_trip_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | No
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_pairs.joined_ids("ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("payload", 256).alias("decoded_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with one label in seven moved on so that labels and clusters differ."""
+    rows = table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
