@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.llm import byte_pairs, decontamination, hard_negatives, jaccard_join, language_id, mixture, quality, sharding, substring_dedup, url_filter, warc
+from factorflow.llm import byte_pairs, decontamination, hard_negatives, jaccard_join, language_id, mixture, quality, sharding, source_divergence, substring_dedup, url_filter, warc
 from factorflow.llm.common import n_words, table, written
 from factorflow.llm.line_dedup import LineIndex
 from factorflow.session import fresh_dir
@@ -109,3 +109,8 @@ def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = table(spark, tables_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's ten leading terms."""
+    return source_divergence.audit(table(spark, tables_dir, "documents"))
