@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 import regex
@@ -32,6 +32,7 @@ FAN_OUT = 32
 GROUP_CHARACTERS = 1 << 20
 KNOWN_PIECES = 1 << 19
 KNOWN_LENGTH = 64
+AT_ONCE = 1 << 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -151,7 +152,9 @@ def decoder(shared: Broadcast) -> Callable:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            ids = iter(batch.flatten().to_numpy().tolist())
+            flat = batch.flatten().to_numpy()
+            # As Python numbers a whole batch would take far more memory than its text.
+            ids = chain.from_iterable(flat[first:first + AT_ONCE].tolist() for first in range(0, len(flat), AT_ONCE))
             lengths = batch.value_lengths().fill_null(0).to_pylist()
             yield pa.array([b"".join(map(tokens.__getitem__, islice(ids, n))) for n in lengths], pa.binary())
 
