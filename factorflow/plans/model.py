@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorflow.config import DEFAULT_CONFIG, ModelConfig
 from factorflow.operators import factors as FX
+from factorflow.operators.fold_in import fold_in
 from factorflow.operators.ratings import observed_ratings
 from factorflow.plans.sql_parts import FACTORS_CTE_SQL, OBSERVED_CTE_SQL, init_vector_sql
 from factorflow.session import fresh_dir
@@ -191,3 +192,9 @@ def read_exported_model(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 EXPORT_MODEL_SQL = f"WITH {FACTORS_CTE_SQL} SELECT kind, id, version, features FROM model"
+
+
+def fold_in_new_ids(spark: SparkSession, tables_dir: str, reg: float = 1e-4, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A fitted vector for every user and item that was rated but never modelled, to serve them before the next training."""
+    observed = observed_ratings(read_table(spark, tables_dir, "rating_log"), config.min_abs_rating)
+    return fold_in(observed, load_model(spark, tables_dir, config), config.rank, reg)
