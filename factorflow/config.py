@@ -14,8 +14,9 @@ class ModelConfig:
     ``num_blocks`` (B) fixes the stratification of the rating matrix; the
     trained result is defined as sequential SGD in the order
     (stratum, user_id, item_id), so it depends on B but never on the
-    partitioning or the cluster size. Raise B with the data size to gain
-    parallelism: each stratum runs B independent blocks.
+    partitioning or the cluster size. ``ranges`` cuts each block further
+    into ranges of user and item ids that train in waves, without a change of
+    the result; None chooses their number by the size of the data.
     """
 
     rank: int = 8
@@ -24,6 +25,7 @@ class ModelConfig:
     item_reg: float = 1e-4
     seed: int = 42
     num_blocks: int = 4
+    ranges: int | None = None
     min_abs_rating: float = 1.0
     min_rating: float = 1.0
     max_rating: float = 5.0

@@ -43,9 +43,9 @@ def made_up_ratings():
     return [(u, i, r) for (u, i), r in rows.items()]
 
 
-@pytest.mark.parametrize("blocks,partitions", [(4, 8), (3, 3)])
-def test_epochs_equal_sequential_sgd(spark, blocks, partitions):
-    cfg = ModelConfig(rank=4, num_blocks=blocks)
+@pytest.mark.parametrize("blocks,partitions,ranges,rank", [(4, 8, None, 4), (3, 3, 1, 40), (2, 5, 4, 4)])
+def test_epochs_equal_sequential_sgd(spark, blocks, partitions, ranges, rank):
+    cfg = ModelConfig(rank=rank, num_blocks=blocks, ranges=ranges, step_size=0.01 if rank < 10 else 0.001)
     rows = made_up_ratings()
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
@@ -61,6 +61,24 @@ def test_epochs_equal_sequential_sgd(spark, blocks, partitions):
         assert got[key] == pytest.approx(vec, abs=1e-12)
 
 
+def test_no_tile_holds_more_than_its_range_of_the_model(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from factorflow.operators.training import EpochRunner, range_of
+
+    rows = made_up_ratings()
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    runner = EpochRunner(spark, ratings, ModelConfig(rank=4, num_blocks=2, ranges=4), tmp_dir)
+    tiles = runner.ratings().select("user_block", "item_id", "user_id", range_of(F.col("user_id"), runner.cuts["u"]).alias("a"),
+                                    range_of(F.col("item_id"), runner.cuts["i"]).alias("c"), "wave", "stratum").collect()
+    assert len(tiles) == len(rows) and all(r.wave == r.a + r.c for r in tiles)
+    held = {}
+    for r in tiles:
+        held.setdefault((r.stratum, r.user_block, r.a, r.c), set()).update([("u", r.user_id), ("i", r.item_id)])
+    ids = {("u", u) for u, _, _ in rows} | {("i", i) for _, i, _ in rows}
+    assert max(map(len, held.values())) < len(ids) / 4
+
+
 def planted_ratings(n_users=200, n_items=100, keep=0.3):
     # Made-up planted low-rank data: rating = 1 + (4 / 3) * (u . v) with rank-3
     # vectors from the seeded hash under another seed, ~30% of pairs kept.
