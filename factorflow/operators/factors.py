@@ -88,6 +88,23 @@ def snapshot(factors: DataFrame, as_of: int) -> DataFrame:
     return latest_vectors(factors, as_of, extra=("saved_at",))
 
 
+def kept_versions(model_versions: DataFrame, keep: int) -> list[int]:
+    """The newest finished versions, oldest first; the version table has one row per version."""
+    newest = model_versions.where(F.col("finished_at").isNotNull()).select("version").orderBy(F.desc("version")).limit(keep)
+    return sorted(r.version for r in newest.collect())
+
+
+def compacted(servable: DataFrame, base: int) -> DataFrame:
+    """Fewer factor rows with the same vectors as of ``base`` and of every later version.
+
+    Rows up to ``base`` give way to one per id, the newest, which now counts as
+    written by ``base``; later rows stay as they are. Replayed copies count once.
+    """
+    version = F.greatest(F.col("version"), F.lit(base))
+    rows = servable.groupBy(*KEY, version.alias("kept")).agg(F.max_by(F.struct("features", "saved_at"), "version").alias("row"))
+    return rows.select(*KEY, F.col("kept").alias("version"), "row.features", "row.saved_at")
+
+
 def merge_factor_updates(factors: DataFrame, old_version: int, new_version: int) -> DataFrame:
     """Apply the rows written by ``new_version`` over the snapshot as of
     ``old_version``: a new non-null vector replaces the old one, every

@@ -11,6 +11,7 @@ from factorflow.operators.fold_in import fold_in
 from factorflow.operators.ratings import observed_ratings
 from factorflow.plans.sql_parts import FACTORS_CTE_SQL, OBSERVED_CTE_SQL, init_vector_sql
 from factorflow.session import fresh_dir
+from factorflow.sources.model_store import ModelStore
 from factorflow.sources.tables import read_table
 
 
@@ -198,3 +199,23 @@ def fold_in_new_ids(spark: SparkSession, tables_dir: str, reg: float = 1e-4, con
     """A fitted vector for every user and item that was rated but never modelled, to serve them before the next training."""
     observed = observed_ratings(read_table(spark, tables_dir, "rating_log"), config.min_abs_rating)
     return fold_in(observed, load_model(spark, tables_dir, config), config.rank, reg)
+
+
+def compact_model_store(spark: SparkSession, tables_dir: str, keep: int = 3, config: ModelConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the saved model as a smaller store that serves its last versions unchanged. Returns the rows of the new store."""
+    old = ModelStore(spark, fresh_dir(spark, "no-versions-of-its-own"), tables_dir)
+    new = old.compact(out_dir or fresh_dir(spark, "compact_model_store"), config.rank, keep)
+    return FX.factor_table(new.user_factors, new.item_factors, dedupe=False)
+
+
+COMPACT_MODEL_STORE_SQL = f"""
+WITH {FACTORS_CTE_SQL},
+base AS (
+  SELECT min(version) AS base FROM (SELECT version FROM model_versions WHERE finished_at IS NOT NULL ORDER BY version DESC LIMIT 3) t
+)
+SELECT kind, id, greatest(version, base) AS version, features, saved_at FROM (
+  SELECT s.kind, s.id, s.version, s.features, f.saved_at, base,
+    row_number() OVER (PARTITION BY s.kind, s.id, greatest(s.version, base) ORDER BY s.version DESC) AS rn
+  FROM servable s JOIN factors f ON f.kind = s.kind AND f.id = s.id AND f.version = s.version, base
+) t WHERE rn = 1
+"""
