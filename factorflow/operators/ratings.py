@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorflow.functions.ratings import is_real_rating
+from factorflow.session import fresh_dir
 
 PAIR = ["user_id", "item_id"]
 
@@ -82,25 +83,24 @@ def assign_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:
     }).withColumn("stratum", F.pmod(F.col("item_block") - F.col("user_block"), b).cast("int"))
 
 
-def dense_row_index(df: DataFrame, order: str, bucket_span: int = 1 << 20) -> DataFrame:
-    """Number rows 0, 1, 2, ... by a unique long ``order`` column, with no gaps.
+def dense_row_index(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Number rows 0, 1, 2, ... in the given order, with no gaps, as ``row_index``.
 
-    The order range is cut into buckets of ``bucket_span`` consecutive values,
-    so a bucket holds at most ``bucket_span`` rows. Bucket sizes are counted,
-    prefix-summed over the small bucket table, and each row adds its rank
-    within its bucket. No window ever sees all rows in one partition.
+    Spark cuts the rows into sorted ranges of about equal size, however far
+    apart the values lie. The rows are written with their place in their
+    range; the ranges are counted and the counts summed up, the only step that
+    one task does, over one row per range. Rows equal in ``order`` are numbered in
+    any order.
     """
-    bucket = F.floor(F.col(order) / F.lit(bucket_span)).cast("long")
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order)) - 1
-    return (tagged.join(offsets, "_bucket")
-            .withColumn("row_index", (F.col("_offset") + within).cast("long"))
-            .drop("_bucket", "_offset"))
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "row_index")
+    # The high bits of this id are the range, the low 33 bits the place in it.
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    index = F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return rows.join(offsets, "_range").withColumn("row_index", index).drop("_range", "_place", "_offset")
 
 
 def assign_batches(log: DataFrame, batch_size: int) -> DataFrame:

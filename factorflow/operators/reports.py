@@ -141,17 +141,30 @@ def query_load_report(queries: DataFrame) -> DataFrame:
     )
 
 
-def block_occupancy(blocked: DataFrame) -> DataFrame:
-    """Observed pairs and distinct ids per block cell, block row and block column."""
-    cube = blocked.cube("user_block", "item_block").agg(
-        F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("item_id").alias("items"),
-    )
-    level = F.when(F.col("_g") == 0, "cell").when(F.col("_g") == 1, "row").when(F.col("_g") == 2, "col")
-    return (cube.where(F.col("_g") < 3)
-            .select(level.alias("level"), "user_block", "item_block", "ratings", "users", "items"))
+def block_occupancy(blocked: DataFrame, num_blocks: int) -> DataFrame:
+    """Observed pairs and distinct ids per block cell, block row and block column.
+
+    Each id is reduced to one row with its ratings per opposite block, so
+    distinct ids are plain counts of these rows. An id lies in one block of its
+    own kind, so the items of a block row are those of its cells added up, and
+    likewise the users of a block column.
+    """
+    def by_id(id: str, own: str, other: str, name: str) -> tuple[DataFrame, DataFrame]:
+        n = [f"n{b}" for b in range(num_blocks)]
+        ids = blocked.groupBy(id, own).agg(*[F.count_if(F.col(other) == b).alias(n[b]) for b in range(num_blocks)])
+        cells = [F.struct(F.sum(c).alias("ratings"), F.count_if(F.col(c) > 0).alias(name)) for c in n]
+        blocks = ids.groupBy(own).agg(F.count(F.lit(1)).alias(name), F.array(*cells).alias("cells"))
+        flat = blocks.select(own, F.posexplode("cells").alias(other, "cell")).select(own, other, "cell.*")
+        return blocks.drop("cells"), flat.where(F.col("ratings") > 0)
+
+    users, user_cells = by_id("user_id", "user_block", "item_block", "users")
+    items, item_cells = by_id("item_id", "item_block", "user_block", "items")
+    cells = user_cells.join(item_cells.drop("ratings"), ["user_block", "item_block"])
+    rows = cells.groupBy("user_block").agg(F.sum("ratings").alias("ratings"), F.sum("items").alias("items")).join(users, "user_block")
+    cols = cells.groupBy("item_block").agg(F.sum("ratings").alias("ratings"), F.sum("users").alias("users")).join(items, "item_block")
+    levels = [part.withColumn("level", F.lit(level)) for level, part in (("cell", cells), ("row", rows), ("col", cols))]
+    both = levels[0].unionByName(levels[1], allowMissingColumns=True).unionByName(levels[2], allowMissingColumns=True)
+    return both.select("level", "user_block", "item_block", "ratings", "users", "items")
 
 
 def stratum_balance(observed: DataFrame, block_counts: DataFrame) -> DataFrame:

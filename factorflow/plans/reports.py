@@ -147,7 +147,7 @@ SELECT batch_no, rows, queries, distinct_pairs, null_ids FROM raw JOIN agg USING
 
 def block_occupancy(spark: SparkSession, tables_dir: str, num_blocks: int = DEFAULT_CONFIG.num_blocks) -> DataFrame:
     """Observed pairs and distinct ids per block cell, row and column."""
-    return RP.block_occupancy(assign_blocks(_observed(spark, tables_dir), num_blocks))
+    return RP.block_occupancy(assign_blocks(_observed(spark, tables_dir), num_blocks), num_blocks)
 
 
 BLOCK_OCCUPANCY_SQL = f"""WITH {OBSERVED_CTE_SQL},

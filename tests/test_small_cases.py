@@ -88,7 +88,7 @@ def test_blocks_negative_ids_and_law(spark):
 def test_dense_row_index_without_gaps(spark):
     seqs = [0, 3, 4, 10, 11, 1 << 21, (1 << 21) + 5, 1 << 40]
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
-    got = sorted((r.seq, r.row_index) for r in R.dense_row_index(df, "seq", bucket_span=8).collect())
+    got = sorted((r.seq, r.row_index) for r in R.dense_row_index(df, "seq").collect())
     assert got == [(s, k) for k, s in enumerate(seqs)]
 
 
@@ -152,3 +152,13 @@ def test_read_rating_text_keeps_cr_and_numbers_lines(spark, tmp_dir):
     parsed = {r.line_no: (r.reason, r.user_id) for r in parse_rating_lines(lines).collect()
               if r.file_name.endswith("ratings_a.tsv")}
     assert parsed == {1: (None, 0), 2: (None, 2), 3: ("blank", None), 4: (None, 4)}
+
+
+def test_row_index_is_dense_for_values_far_apart(spark):
+    from factorflow.operators.ratings import dense_row_index
+
+    keys = [k * k * 10**12 - 5 * 10**17 for k in range(3000)]
+    rows = dense_row_index(spark.createDataFrame([(k,) for k in reversed(keys)], "seq long").repartition(7), "seq").collect()
+    assert [r.seq for r in sorted(rows, key=lambda r: r.row_index)] == keys
+    assert sorted(r.row_index for r in rows) == list(range(3000))
+    assert dense_row_index(spark.createDataFrame([], "seq long"), "seq").count() == 0
