@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from factorflow.functions.vectors import norm
+from factorflow.operators.ratings import dense_row_index
+from factorflow.session import fresh_dir
+
 # Python workers need not have this package installed: the kernels below are
 # shipped with their helpers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -149,6 +153,45 @@ def score_tile_frame(t: DataFrame, rank: int, k: int | None, cosine: bool = Fals
     return t.groupBy("l_blk", "r_blk").applyInPandas(kernel, TOPK_SCHEMA)
 
 
+def promising_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of blocks (l_blk, r_blk) in which a product may reach what some left row still needs.
+
+    ``left`` holds (blk, need), ``right`` (blk, norm). A product u . v is at most |u| |v|, so a row needs
+    partners with a norm of at least its k-th score so far divided by |u|. The margin covers rounding.
+    """
+    needs = left.groupBy(F.col("blk").alias("l_blk")).agg(F.min("need").alias("need"))
+    norms = right.groupBy(F.col("blk").alias("r_blk")).agg(F.max("norm").alias("norm"))
+    # One row per block on both sides; every tile named here costs a product of two whole blocks.
+    return needs.join(norms, F.col("norm") * (1 + 1e-9) >= F.col("need")).select("l_blk", "r_blk")
+
+
+def top_k_products(left: DataFrame, right: DataFrame, rank: int, block_size: int, k: int, mask: DataFrame) -> DataFrame:
+    """Each left id's k best right ids by product, without scoring blocks that cannot matter.
+
+    Right vectors are laid in blocks by descending norm. All left vectors meet
+    the first block, which gives them a k-th score. Those that need the least come
+    together in blocks, and a later right block is scored only for left blocks
+    that it may still change. The rows equal those of ``score_tiles``.
+    """
+    right = dense_row_index(right.withColumn("norm", norm("features", rank)), F.desc("norm"), "id").withColumn("blk", F.expr(f"row_index div {block_size}"))
+    first = score_tiles(left, right.where("blk = 0").select("id", "features"), rank, block_size, k, mask=mask)
+    best = fresh_dir(left.sparkSession, "first-products")
+    rank_top_k(first, k).write.parquet(best)
+    first = left.sparkSession.read.parquet(best)
+    kth = first.where(F.col("rank") == k).select(F.col("left_id").alias("id"), F.col("score").alias("kth"))
+    own = norm("features", rank)
+    need = F.when(F.col("kth").isNotNull() & (own > 0), F.col("kth") / own).otherwise(F.lit(float("-inf")))
+    left = dense_row_index(left.join(kth, "id", "left").withColumn("need", need), "need", "id").withColumn("blk", F.expr(f"row_index div {block_size}"))
+    later = right.where("blk > 0")
+    wanted = promising_tiles(left, later)
+    masks = (mask.join(left.select(F.col("id").alias("left_id"), F.col("blk").alias("l_blk")), "left_id")
+             .join(later.select(F.col("id").alias("right_id"), F.col("blk").alias("r_blk")), "right_id")
+             .groupBy("l_blk", "r_blk").agg(F.collect_list("left_id").alias("mask_l"), F.collect_list("right_id").alias("mask_r")))
+    frame = (wanted.join(pack_blocks(left, None, "l", F.col("blk")), "l_blk").join(pack_blocks(later, None, "r", F.col("blk")), "r_blk")
+             .join(masks, ["l_blk", "r_blk"], "left"))
+    return first.drop("rank").unionByName(score_tile_frame(frame, rank, k, has_mask=True))
+
+
 def rank_top_k(candidates: DataFrame, k: int) -> DataFrame:
     """Merge per-tile candidates into ranks 1..k per left id."""
     w = Window.partitionBy("left_id").orderBy(F.desc("score"), F.asc("right_id"))
