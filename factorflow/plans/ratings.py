@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorflow.config import DEFAULT_CONFIG
 from factorflow.operators import ratings as R
+from factorflow.operators.rating_history import point_in_time_features as history_features
 from factorflow.plans.sql_parts import OBSERVED_CTE_SQL
 from factorflow.session import fresh_dir
 from factorflow.sources.tables import read_table
@@ -184,3 +185,31 @@ def rebase_ids(spark: SparkSession, tables_dir: str, offset: int = 1) -> DataFra
 
 
 REBASE_IDS_SQL = "SELECT query_id, user_id + 1 AS user_id, item_id + 1 AS item_id FROM rating_queries"
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for a ranking model: each rating with its user's and item's history as known just before it."""
+    return history_features(read_table(spark, tables_dir, "rating_log"), DEFAULT_CONFIG.min_abs_rating)
+
+
+# The same totals from one window over each id's whole history.
+POINT_IN_TIME_FEATURES_SQL = """WITH log AS (
+  SELECT DISTINCT ON (seq) seq, user_id, item_id, rating,
+    coalesce(rating IS NOT NULL AND NOT isnan(rating) AND abs(rating) >= 1, false) AS is_real
+  FROM rating_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+),
+steps AS (
+  SELECT *, lag(is_real) OVER w AS was_real, lag(rating) OVER w AS old FROM log WINDOW w AS (PARTITION BY user_id, item_id ORDER BY seq)
+),
+d AS (
+  SELECT seq, user_id, item_id, rating, is_real, CAST(is_real AS INT) - CAST(coalesce(was_real, false) AS INT) AS n,
+    CASE WHEN is_real THEN rating ELSE 0 END - CASE WHEN was_real THEN old ELSE 0 END AS s FROM steps
+),
+h AS (
+  SELECT *, coalesce(sum(n) OVER u, 0) AS un, sum(s) OVER u AS us, coalesce(sum(n) OVER i, 0) AS im, sum(s) OVER i AS iss FROM d
+  WINDOW u AS (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         i AS (PARTITION BY item_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT seq, user_id, item_id, rating, CAST(un AS BIGINT) AS user_ratings, CASE WHEN un > 0 THEN us / un END AS user_mean,
+  CAST(im AS BIGINT) AS item_ratings, CASE WHEN im > 0 THEN iss / im END AS item_mean
+FROM h WHERE is_real"""
