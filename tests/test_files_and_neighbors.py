@@ -63,3 +63,14 @@ def test_masked_pairs_without_vectors_never_reach_a_tile(spark):
     rated = spark.range(20_000).select(F.lit(1).cast("long").alias("left_id"), (F.col("id") + 5).alias("right_id"))
     top = TL.rank_top_k(TL.score_tiles(users, items, 2, 2, 2, mask=rated), 2)
     assert {(r.left_id, r["rank"], r.right_id) for r in top.collect()} == {(1, 1, 4), (1, 2, 3), (2, 1, 1), (2, 2, 2)}
+
+
+def test_all_pairs_of_chosen_ids(spark, odd):
+    from factorflow.plans.neighbors import predict_all_pairs
+
+    everything = {(r.user_id, r.item_id): r.prediction for r in predict_all_pairs(spark, odd).collect()}
+    users, items = ({pair[k] for pair in sorted(everything)[::500]} for k in (0, 1))
+    ids = [spark.createDataFrame([(i,) for i in [*chosen, -7, *chosen]], "id long") for chosen in (users, items)]
+    found = predict_all_pairs(spark, odd, users=ids[0], items=ids[1]).collect()
+    assert {(r.user_id, r.item_id): r.prediction for r in found} == {(u, i): everything[u, i] for u in users for i in items}
+    assert len(found) == len(users) * len(items)
