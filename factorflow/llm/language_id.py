@@ -20,6 +20,14 @@ UNSEEN = 1e-3
 """Part of an entry's mean frequency that every language gets, also one that lacks it."""
 
 
+def words_of(text: str) -> Counter:
+    """How often each word occurs. Number signs alone, such as ½ or Ⅷ, are no word."""
+    counts = Counter(LETTERS.findall(text.lower()))
+    for sign in [word for word in counts if not word.isalpha() and not any(map(str.isalpha, word))]:
+        del counts[sign]
+    return counts
+
+
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams of 5 letters down to 1.
 
@@ -44,7 +52,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The best language and the share of the evidence for it, 0 to 1."""
-        counts = Counter(LETTERS.findall(text.lower())) if text else {}
+        counts = words_of(text) if text else {}
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
         rows = np.fromiter(map(self.rows[0].get, counts, repeat(0)), int, len(counts))
@@ -78,7 +86,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, texts in batch.groupby("lang")["text"]:
             counts = Counter()
             for text in texts:
-                counts.update(LETTERS.findall(text.lower()))
+                counts.update(words_of(text))
             if counts:
                 yield pd.DataFrame({"lang": name, "letters": 0, "entry": list(counts), "n": list(counts.values())})
 
