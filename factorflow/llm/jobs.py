@@ -64,10 +64,15 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document once lines of earlier documents are taken out."""
+    """What is left of every document once lines of earlier documents are taken out.
+
+    The documents enter the index in two batches, as a growing corpus would.
+    """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     index = LineIndex(spark)
-    index.add(docs)
+    second = F.xxhash64("doc_id") < 0
+    index.add(docs.where(~second))
+    index.add(docs.where(second))
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,21 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACES)), UPPER, LOWER)
 
 
+REFERENCES = "key binary, doc_id long, change int, batch int"
+FILTERS = "batch int, n_shards int, shard int, table binary"
+
+
+def still_held(references: DataFrame) -> DataFrame:
+    """(key, doc_id) of the references that no later removal took back."""
+    return references.groupBy("key", "doc_id").agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+
+
+def with_or_without(held: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The references of ``held`` that ``others`` has too (left_semi) or lacks (left_anti); null ids are equal."""
+    others = others.select(F.col("key").alias("other_key"), F.col("doc_id").alias("other_id"))
+    return held.join(others, (F.col("key") == F.col("other_key")) & F.col("doc_id").eqNullSafe(F.col("other_id")), how)
+
+
 class LineIndex:
     """Which documents hold which lines, for lines that documents come and go with.
 
@@ -90,12 +106,13 @@ class LineIndex:
     into, and no others, where they could erase the fingerprint of another key.
 
     Null or repeated ids are one document each, the null id last. Keys shorter than
-    ``min_chars`` are never repeats. Adding nothing, or a table without rows, changes nothing.
+    ``min_chars`` are never repeats. Adding nothing, or a table without rows, changes nothing,
+    and neither does adding a line that its document has already or removing one that it has not.
     """
 
     def __init__(self, spark: SparkSession, min_chars: int = 10, shard_keys: int = 500_000):
         self.spark, self.min_chars, self.shard_keys = spark, min_chars, shard_keys
-        self.references = spark.createDataFrame([], "key binary, doc_id long, change int, batch int")
+        self.references = spark.createDataFrame([], REFERENCES)
         self.suspects = spark.createDataFrame([], "key binary")
         self.filters: list[tuple[int, DataFrame]] = []
 
@@ -119,6 +136,11 @@ class LineIndex:
 
     def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
         held = written(self._held(docs, doc_id, text), "line-references")
+        known = self.suspects.limit(0)
+        if self.filters:
+            # Only keys that some filter knows can be new to the index and held by it at once.
+            known = written(self._known(held.select("key").distinct()).distinct(), "line-known")
+            held = written(with_or_without(held, still_held(self.references.join(known, "key", "left_semi")), "left_anti"), "line-references")
         counts = written(held.groupBy("key").agg(F.count("*").alias("n")), "line-counts")
         n_shards = counts.count() // self.shard_keys + 1
 
@@ -127,7 +149,6 @@ class LineIndex:
             table.insert(rows["hash"].to_numpy())
             return pd.DataFrame({"shard": rows["shard"][:1], "table": [table.table.tobytes()]})
 
-        known = self._known(counts.select("key"))
         repeated = counts.where("n > 1").select("key").unionByName(known).unionByName(self.suspects)
         self.suspects = written(repeated.distinct(), "line-suspects")
         filters = _sharded(counts.select("key"), n_shards).groupBy("shard").applyInPandas(build, "shard int, table binary")
@@ -135,7 +156,8 @@ class LineIndex:
         self.filters = [*self.filters, (n_shards, written(filters, "line-filters"))]
 
     def remove(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
-        held = written(self._held(docs, doc_id, text), "line-references")
+        held = self._held(docs, doc_id, text)
+        held = written(with_or_without(held, still_held(self.references.join(held.select("key"), "key", "left_semi")), "left_semi"), "line-references")
         self.references = self.references.unionByName(held.withColumns({"change": F.lit(-1), "batch": F.lit(None).cast("int")}))
         touched = self.references.join(held.select("key").distinct(), "key", "left_semi")
         gone = touched.groupBy("key").agg(F.sum("change").alias("n"), F.collect_set("batch").alias("batches")).where("n = 0")
@@ -157,6 +179,24 @@ class LineIndex:
             kept.append((n_shards, written(rest, "line-filters")))
         self.filters = kept
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for a later run to go on with."""
+        self.references.write.parquet(f"{folder}/references")
+        self.suspects.write.parquet(f"{folder}/suspects")
+        sets = [self.spark.createDataFrame([(batch, n_shards, None, None)], FILTERS).unionByName(
+            filters.select(F.lit(batch).alias("batch"), F.lit(n_shards).alias("n_shards"), "shard", "table")) for batch, (n_shards, filters) in enumerate(self.filters)]
+        reduce(DataFrame.unionByName, sets, self.spark.createDataFrame([], FILTERS)).write.parquet(f"{folder}/filters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, min_chars: int = 10, shard_keys: int = 500_000) -> LineIndex:
+        index = cls(spark, min_chars, shard_keys)
+        index.references, index.suspects = (spark.read.parquet(f"{folder}/{name}") for name in ("references", "suspects"))
+        filters = spark.read.schema(FILTERS).parquet(f"{folder}/filters")
+        # One row without a shard stands for each added batch.
+        sets = filters.where("shard is null").orderBy("batch").collect()
+        index.filters = [(row.n_shards, filters.where((F.col("batch") == row.batch) & F.col("shard").isNotNull()).select("shard", "table")) for row in sets]
+        return index
+
     def repeats(self) -> DataFrame:
         """(key, doc_id) for each document but the first that holds a line of several documents."""
         counted = self.references.join(self.suspects, "key", "left_semi")
