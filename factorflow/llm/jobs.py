@@ -70,9 +70,9 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     index = LineIndex(spark)
-    second = F.xxhash64("doc_id") < 0
-    index.add(docs.where(~second))
-    index.add(docs.where(second))
+    held, second = written(index.held_by(docs), "line-references"), F.xxhash64("doc_id") < 0
+    index.add_held(held.where(~second))
+    index.add_held(held.where(second))
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

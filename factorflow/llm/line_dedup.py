@@ -116,7 +116,8 @@ class LineIndex:
         self.suspects = spark.createDataFrame([], "key binary")
         self.filters: list[tuple[int, DataFrame]] = []
 
-    def _held(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    def held_by(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """(key, doc_id) of every line that counts."""
         lines = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.explode(lines_of(text)).alias("line"))
         keys = lines.select("doc_id", line_key(F.col("line")).alias("line")).where(F.length("line") >= self.min_chars)
         return keys.select(F.unhex(F.md5("line")).alias("key"), "doc_id").distinct()
@@ -135,7 +136,10 @@ class LineIndex:
         return found if found is not None else self.suspects.limit(0)
 
     def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
-        held = written(self._held(docs, doc_id, text), "line-references")
+        self.add_held(written(self.held_by(docs, doc_id, text), "line-references"))
+
+    def add_held(self, held: DataFrame) -> None:
+        """Add a batch of documents by the rows that ``held_by`` gives for them, read from a written table."""
         known = self.suspects.limit(0)
         if self.filters:
             # Only keys that some filter knows can be new to the index and held by it at once.
@@ -156,7 +160,7 @@ class LineIndex:
         self.filters = [*self.filters, (n_shards, written(filters, "line-filters"))]
 
     def remove(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> None:
-        held = self._held(docs, doc_id, text)
+        held = self.held_by(docs, doc_id, text)
         held = written(with_or_without(held, still_held(self.references.join(held.select("key"), "key", "left_semi")), "left_semi"), "line-references")
         self.references = self.references.unionByName(held.withColumns({"change": F.lit(-1), "batch": F.lit(None).cast("int")}))
         touched = self.references.join(held.select("key").distinct(), "key", "left_semi")
