@@ -9,7 +9,7 @@ from factorflow.llm.common import written
 
 SHINGLE = 5
 BROADCAST_ROWS = 500_000
-"""Sketches up to this many rows (about 20 MB) are sent to every executor."""
+"""Tables of one or two hashes up to this many rows (about 20 MB) are sent to every executor."""
 
 
 def each_shingle(text: str, make) -> Column:
@@ -50,6 +50,11 @@ def sketches(items: DataFrame, threshold: float) -> DataFrame:
     return items.select("item", F.explode(smallest).alias("hash"))
 
 
+def _sent_if_small(hashes: DataFrame) -> DataFrame:
+    """A written table of hashes, broadcast if it is short; otherwise joins shuffle it."""
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
+
+
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", threshold: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
@@ -66,17 +71,17 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                         each_shingle(text, F.xxhash64).alias("hashes"))
     sets = sets.where(F.size("shingles") > 0).dropDuplicates(["item_id", "shingles"])
     sets = written(sets.select("item_id", "shingles", "hashes", F.size("shingles").alias("n_shingles"), F.xxhash64("item_id", "shingles").alias("item")), "items")
-    wanted = written(sketches(sets, threshold), "item-sketches")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = _sent_if_small(written(sketches(sets, threshold), "item-sketches"))
 
     hashed = docs.select(F.xxhash64(doc_id, text).alias("doc_key"), F.explode(each_shingle(text, F.xxhash64)).alias("hash"))
-    candidates = hashed.join(wanted, "hash").select("doc_key", "item").distinct().join(sets.drop("hashes"), "item")
+    candidates = written(hashed.join(wanted, "hash").select("doc_key", "item").distinct(), "leak-candidates")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(text).alias("text"))
+    # Only texts with a candidate are moved to meet the items.
+    texts = texts.join(_sent_if_small(candidates.select("doc_key")), "doc_key", "left_semi")
     shared = F.size(F.array_intersect("shingles", each_shingle("text", _joined)))
     # The count is an aggregate, so that the filter on it does not split the text once more.
-    return (candidates.join(texts, "doc_key").groupBy("doc_id", "item_id", "doc_key", "n_shingles").agg(F.max(shared).alias("n_shared"))
+    return (candidates.join(sets.drop("hashes"), "item").join(texts, "doc_key").groupBy("doc_id", "item_id", "doc_key", "n_shingles").agg(F.max(shared).alias("n_shared"))
             .where(F.col("n_shared") >= F.col("n_shingles") * threshold - 1e-9))
 
 
