@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from factorflow.llm.common import unpacked, written
 
 PIECE = 1_000_000
-BASE = 0x9E3779B97F4A7C15
-_powers: dict[str, np.ndarray] = {}
+GRAM_BASE, WHOLE_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+"""Bases of two separate hashes: windows count as equal only if both agree."""
+_powers: dict[int, list[np.ndarray]] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(n: int, base: int) -> list[np.ndarray]:
     """Powers 0 to n of the base and of its inverse modulo 2^64."""
-    if len(_powers.get("up", ())) <= n:
-        for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
-            _powers[name] = np.cumprod(np.append(np.uint64(1), np.full(n, base, dtype=np.uint64)))
-    return _powers["up"], _powers["down"]
+    if base not in _powers or len(_powers[base][0]) <= n:
+        _powers[base] = [np.cumprod(np.append(np.uint64(1), np.full(n, b, dtype=np.uint64))) for b in (base, pow(base, -1, 2**64))]
+    return _powers[base]
 
 
-def _hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+def _hasher(data: np.ndarray, base: int) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
     """A function that hashes the strings of given starts and lengths in constant time each."""
-    up, down = _power_tables(len(data))
+    up, down = _power_tables(len(data), base)
     sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)]))
 
     def hashes(starts, lengths):
@@ -52,7 +52,7 @@ def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
 
     The minimizer of a window is the smallest hash among its substrings of ``gram``
     bytes. It depends on the window's bytes alone, so equal windows share it wherever
-    they stand. ``whole`` hashes all bytes of a run; ``loops`` marks runs in which the
+    they stand. ``whole`` hashes all bytes of a run, with another base; ``loops`` marks runs in which the
     minimizer occurs twice, which may repeat themselves.
     """
     width = length - gram + 1
@@ -62,8 +62,7 @@ def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
     valid = np.zeros(len(data) - length + 1, dtype=bool)
     for end, size in zip(ends, sizes):
         valid[end - size:end - length + 1] = True
-    hashes = _hasher(data)
-    grams = hashes(np.arange(len(data) - gram + 1), gram)
+    grams = _hasher(data, GRAM_BASE)(np.arange(len(data) - gram + 1), gram)
     lowest = _sliding(grams, width, np.minimum)
     starts = np.flatnonzero(valid)
     values = lowest[starts]
@@ -79,7 +78,7 @@ def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
     piece = np.searchsorted(ends, at, side="right")
     return pd.DataFrame({
         "piece": piece, "start": at - (ends - sizes)[piece], "n": counts, "minimizer": values[first].view(np.int64),
-        "whole": hashes(at, counts + length - 1).view(np.int64), "loops": np.isin(values[first], again)})
+        "whole": _hasher(data, WHOLE_BASE)(at, counts + length - 1).view(np.int64), "loops": np.isin(values[first], again)})
 
 
 def _all_segments(parts: Iterator[tuple[int, int, bytes]], length: int, gram: int) -> Iterator[pd.DataFrame]:
