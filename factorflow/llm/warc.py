@@ -20,6 +20,8 @@ RECORD = ("record_type string, record_id string, target_uri string, refers_to st
           "payload_bytes long, payload_digest string")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH = 8_000_000
+SALTS = 1024
+"""Parts into which the pages of one payload are dealt."""
 
 
 def gzip_member(content: bytes) -> bytes:
@@ -54,9 +56,11 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), body.alias("body"), F.sha2(body, 256).alias("digest"))
+    # A payload that many pages share is met part by part, so that no task writes all of them.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
     same = rows.where(F.octet_length("body") >= min_revisit).groupBy("digest").agg(
-        F.count("*").alias("n"), F.min("page_id").alias("first")).where("n > 1").select("digest", "first")
-    rows = rows.join(same, "digest", "left")
+        F.count("*").alias("n"), F.min("page_id").alias("first"), F.collect_set("part").alias("parts")).where("n > 1")
+    rows = rows.join(same.select("digest", "first", F.explode("parts").alias("part")), ["digest", "part"], "left")
     urn = lambda column: F.concat(F.lit("urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")))
     refers = F.when(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id")), urn("first"))
 
