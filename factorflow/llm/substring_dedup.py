@@ -52,8 +52,9 @@ def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
 
     The minimizer of a window is the smallest hash among its substrings of ``gram``
     bytes. It depends on the window's bytes alone, so equal windows share it wherever
-    they stand. ``whole`` hashes all bytes of a run, with another base; ``loops`` marks runs in which the
-    minimizer occurs twice, which may repeat themselves.
+    they stand. ``whole`` hashes all bytes of a run with another base. Where ``gram`` is
+    ``length``, a run is one window over and over, and ``whole`` hashes that window.
+    ``loops`` marks runs in which the minimizer occurs twice, which may repeat themselves.
     """
     width = length - gram + 1
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
@@ -76,9 +77,12 @@ def segments(pieces: list[bytes], length: int, gram: int) -> pd.DataFrame:
     again = chosen[1:][chosen[1:] == chosen[:-1]]
     at = starts[first]
     piece = np.searchsorted(ends, at, side="right")
+    whole = _hasher(data, WHOLE_BASE)(at, counts + length - 1 if gram < length else length)
+    if gram == length:
+        whole >>= np.uint64(32)  # one row per window: 96 bits of hash tell them apart and take less room than 128
     return pd.DataFrame({
         "piece": piece, "start": at - (ends - sizes)[piece], "n": counts, "minimizer": values[first].view(np.int64),
-        "whole": _hasher(data, WHOLE_BASE)(at, counts + length - 1).view(np.int64), "loops": np.isin(values[first], again)})
+        "whole": whole.view(np.int64), "loops": np.isin(values[first], again)})
 
 
 def _all_segments(parts: Iterator[tuple[int, int, bytes]], length: int, gram: int) -> Iterator[pd.DataFrame]:
@@ -120,11 +124,13 @@ def repeated_ranges(bodies: DataFrame, length: int) -> DataFrame:
                                           for start, size in zip(row.starts.tolist(), row.sizes.tolist())), length, gram)
 
         found = written(texts.mapInPandas(split, "key long, start int, n int, minimizer long, whole long, loops boolean"), "segments")
-        kinds = written(found.groupBy("minimizer", "whole").agg(
-            F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("loops").alias("loops")), "segment-kinds")
+        kinds = found.groupBy("minimizer", "whole").agg(
+            F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("loops").alias("loops"))
         twice = F.col("times") > 1
         if gram == length:
             twice = twice | (F.col("one.n") > 1)  # a window that equals the next one
+            kinds = kinds.where(twice)  # nothing goes on from here, so single windows need not be kept
+        kinds = written(kinds, "segment-kinds")
         settled = found.join(kinds.where(twice), ["minimizer", "whole"], "left_semi").select(
             "key", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
         ranges = settled if ranges is None else ranges.unionByName(settled)

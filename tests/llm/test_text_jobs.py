@@ -19,7 +19,7 @@ def test_repeated_passages_equal_a_window_count(spark, tmp_dir):
     """All columns of the job; passages of just under, at and over 400 bytes, loops, odd bytes and copies."""
     passage = made_up(90, 1)
     texts = [made_up(30, 2) + passage[:399] + made_up(30, 3), passage[:399] + "é", made_up(20, 4) + passage[20:430], "#" + passage[20:430] + made_up(9, 5),
-             "ab" * 300, "x" * 401, "x" * 399, None, "", made_up(80, 6), made_up(80, 6), "é" * 150 + passage[:300], "é" * 150 + passage[:300] + "end"]
+             "ab" * 300, "x" * 401, "x" * 399, "#" + "x" * 400 + "b", None, "", made_up(80, 6), made_up(80, 6), "é" * 150 + passage[:300], "é" * 150 + passage[:300] + "end"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
     found = {r.doc_id: tuple(r)[1:] for r in jobs.remove_repeated_passages(spark, tmp_dir).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()}
