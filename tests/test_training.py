@@ -116,3 +116,28 @@ def test_held_out_rmse_falls_on_planted_data(spark):
     assert all(map(math.isfinite, curve))
     assert curve[-1] < curve[0]
     assert curve[-1] < baseline
+
+
+def test_independent_ratings_step_together():
+    import numpy as np
+
+    from factorflow.operators.training import levels_of
+
+    # Made-up ratings of 500 separate groups of users and items: one group's longest chain is enough for all.
+    rows = sorted((10 * g + u, 10 * g + i) for g in range(500) for u in range(3) for i in range(3))
+    users, items = np.array(rows).T
+    levels = levels_of(users, items)
+    assert levels.max() == 5
+    for ids in (users, items):
+        assert len(set(zip(ids.tolist(), levels.tolist()))) == len(rows)
+
+
+def test_vectors_travel_many_to_a_row(spark):
+    from pyspark.sql import functions as F
+
+    from factorflow.operators.training import VECTOR_PARTS, vector_rows
+
+    factors = spark.range(5000).select(F.lit("u").alias("kind"), "id", F.array(F.lit(1.0)).alias("features"), F.lit(False).alias("changed"))
+    packed = vector_rows(factors, F.lit(0))
+    assert packed.count() <= VECTOR_PARTS
+    assert packed.agg(F.sum(F.size("ids"))).first()[0] == 5000
