@@ -1,7 +1,9 @@
 """Round trips of written files, and approximate neighbours against exact ones."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from factorflow.operators import nearest
 from factorflow.operators import tiles as TL
 from factorflow.plans import files, model, neighbors
 from factorflow.sources.prediction_files import read_prediction_files, write_prediction_files
@@ -74,3 +76,28 @@ def test_all_pairs_of_chosen_ids(spark, odd):
     found = predict_all_pairs(spark, odd, users=ids[0], items=ids[1]).collect()
     assert {(r.user_id, r.item_id): r.prediction for r in found} == {(u, i): everything[u, i] for u in users for i in items}
     assert len(found) == len(users) * len(items)
+
+
+def test_nearest_vectors_equal_a_plain_search_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "GROUP_VALUES", 64)
+    monkeypatch.setattr(nearest, "PIECE", 8)
+    rng = np.random.default_rng(3)
+    vectors = {i - 40: v for i, v in enumerate(rng.integers(-3, 6, (150, 2)).astype(float).tolist()) if any(v)}
+    # Made-up extremes: squares that overflow or vanish leave no finite cosine.
+    vectors |= {900: [1e200, 1e200], 901: [1e-200, 0.0]}
+    found = TL.rank_top_k(nearest.nearest_by_cosine(spark.createDataFrame(list(vectors.items()), "id long, features array<double>"), 2, 5), 5)
+    expected = []
+    for i, (a, b) in vectors.items():
+        scored = []
+        for j, (c, d) in vectors.items():
+            with np.errstate(all="ignore"):
+                cosine = np.float64(a * c + b * d) / (np.sqrt(np.float64(a * a + b * b)) * np.sqrt(np.float64(c * c + d * d)))
+            if i != j and np.isfinite(cosine):
+                scored.append((-cosine, j))
+        expected += [(i, j, -s, rank) for rank, (s, j) in enumerate(sorted(scored)[:5], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_only_the_best_partners_leave_a_group(spark):
+    vectors = spark.range(3000).select("id", F.array(F.cos("id"), F.sin("id")).alias("features"))
+    assert nearest.nearest_by_cosine(vectors, 2, 10).count() == 30_000
