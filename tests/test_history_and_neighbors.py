@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from factorflow.operators import also_liked, rating_history
+from factorflow.operators import also_liked, rating_history, ratings
 
 
 def test_features_know_only_earlier_rows(spark):
@@ -43,3 +43,16 @@ def test_common_users_are_counted_whatever_a_user_likes(spark, monkeypatch, part
     frame = spark.createDataFrame(sorted(likes), "user_id long, item_id long")
     assert sorted(map(tuple, also_liked.also_liked(frame, 5).collect())) == sorted(want)
     assert also_liked.also_liked(frame.limit(0)).count() == 0
+
+
+def test_change_history_takes_more_parts_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "TASK_ROWS", 10)
+    rows = [(seq, seq % 70, 1, float(seq % 5)) for seq in range(150)]
+    log = spark.createDataFrame([*rows, *rows[:20], (900, None, 1, 2.0)], "seq long, user_id long, item_id long, rating double")
+    found = ratings.rating_change_history(log)
+    assert found.rdd.getNumPartitions() == 18
+    expected = []
+    for user in range(70):
+        seqs = range(user, 150, 70)
+        expected.append((user, 1, len(seqs), seqs[0], float(seqs[0] % 5), seqs[-1], float(seqs[-1] % 5)))
+    assert sorted(map(tuple, found.collect())) == expected
