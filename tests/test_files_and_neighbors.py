@@ -78,6 +78,21 @@ def test_all_pairs_of_chosen_ids(spark, odd):
     assert len(found) == len(users) * len(items)
 
 
+def test_all_products_send_vectors_once_per_group(spark, monkeypatch):
+    from factorflow.plans import neighbors
+
+    shapes, search = [], nearest.search
+    monkeypatch.setattr(nearest, "search", lambda *args: shapes.append(args[2:4]) or search(*args))
+    monkeypatch.setattr(nearest, "OUT_ROWS", 3)
+    monkeypatch.setattr(nearest, "OUT_COLUMNS", 7)
+    sides = {"u": range(-5, 15), "i": range(100, 130)}
+    model = [(kind, i, [float(i), 0.1 * i, *[1.0] * 6]) for kind, ids in sides.items() for i in ids]
+    monkeypatch.setattr(neighbors, "load_model", lambda *_: spark.createDataFrame(model, "kind string, id long, features array<double>"))
+    found = neighbors.predict_all_pairs(spark, "", block_size=8).collect()
+    assert sorted(map(tuple, found)) == [(u, i, float(u) * i + (0.1 * u) * (0.1 * i) + 1 + 1 + 1 + 1 + 1 + 1) for u in sides["u"] for i in sides["i"]]
+    assert shapes == [(3, 1)]
+
+
 def test_nearest_vectors_equal_a_plain_search_over_many_groups(spark, monkeypatch):
     monkeypatch.setattr(nearest, "GROUP_VALUES", 64)
     monkeypatch.setattr(nearest, "PIECE", 8)
