@@ -45,6 +45,17 @@ def test_common_users_are_counted_whatever_a_user_likes(spark, monkeypatch, part
     assert also_liked.also_liked(frame.limit(0)).count() == 0
 
 
+def test_only_the_best_partners_of_each_group_leave_a_task(spark, monkeypatch):
+    monkeypatch.setattr(also_liked, "PART", 10)
+    searches, search = [], also_liked.search
+    monkeypatch.setattr(also_liked, "search", lambda *args: searches.append((args, search(*args))) or searches[-1][1])
+    # 30 items that all 20 users like meet 30 * 29 times per user.
+    likes = spark.range(600).selectExpr("id div 30 as user_id", "id % 30 as item_id")
+    assert also_liked.also_liked(likes, 2).count() == 60
+    (_, _, groups, others, *_), found = searches[0]
+    assert 1 < groups == others <= 4 and found.count() <= 30 * 2 * others
+
+
 def test_change_history_takes_more_parts_as_the_log_grows(spark, monkeypatch):
     monkeypatch.setattr(ratings, "TASK_ROWS", 10)
     rows = [(seq, seq % 70, 1, float(seq % 5)) for seq in range(150)]
