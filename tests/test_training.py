@@ -141,3 +141,29 @@ def test_vectors_travel_many_to_a_row(spark):
     packed = vector_rows(factors, F.lit(0))
     assert packed.count() <= VECTOR_PARTS
     assert packed.agg(F.sum(F.size("ids"))).first()[0] == 5000
+
+
+def test_short_rounds_step_together_with_the_same_result(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from factorflow.operators.training import Tile
+
+    rng, config = np.random.default_rng(4), ModelConfig(user_reg=0.01, item_reg=0.1)
+    vectors = rng.random((2, 10, 8))
+    users, items, ratings = np.tile(np.arange(10), 4), np.concatenate([np.roll(np.arange(10), k) for k in range(4)]), rng.random(40) * 5
+
+    def tile():
+        made = Tile([config])
+        made.add(pa.RecordBatch.from_pydict({"is_user": [True, False], "ids": [list(range(10))] * 2, "changed": [[False] * 10] * 2,
+                                             "vectors": vectors.reshape(2, -1).tolist()}))
+        made.settle()
+        return made
+
+    singly, together = tile(), tile()
+    singly.train_singly(users, items, ratings)
+    monkeypatch.setattr(Tile, "train_singly", None)
+    # Rounds of five ratings.
+    together.train(users, items, ratings, np.arange(5, 41, 5))
+    for kind in "ui":
+        assert np.array_equal(singly.vectors[kind], together.vectors[kind]) and together.changed[kind].all()
