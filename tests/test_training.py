@@ -167,3 +167,15 @@ def test_short_rounds_step_together_with_the_same_result(monkeypatch):
     together.train(users, items, ratings, np.arange(5, 41, 5))
     for kind in "ui":
         assert np.array_equal(singly.vectors[kind], together.vectors[kind]) and together.changed[kind].all()
+
+
+def test_an_epoch_writes_vectors_once(spark, tmp_dir):
+    import os
+
+    from factorflow.operators.training import EpochRunner
+
+    ratings = spark.createDataFrame(made_up_ratings(), "user_id long, item_id long, rating double")
+    runner = EpochRunner(spark, ratings, ModelConfig(rank=4), tmp_dir)
+    trained = runner.epoch(runner.start_from(spark.createDataFrame([], "kind string, id long, features array<double>")))
+    assert len(os.listdir(f"{tmp_dir}/factors")) == 1
+    assert trained.where("changed").count() == trained.count() > 0
