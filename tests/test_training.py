@@ -179,3 +179,12 @@ def test_an_epoch_writes_vectors_once(spark, tmp_dir):
     trained = runner.epoch(runner.start_from(spark.createDataFrame([], "kind string, id long, features array<double>")))
     assert len(os.listdir(f"{tmp_dir}/factors")) == 1
     assert trained.where("changed").count() == trained.count() > 0
+
+
+def test_start_vectors_read_the_model_once(spark):
+    model = spark.range(3).selectExpr("'u' as kind", "id", "array(1.0D, 2.0D) as features")
+    ratings = spark.createDataFrame([(1, 7, 4.0), (9, 7, 2.0)], "user_id long, item_id long, rating double")
+    start = FX.start_vectors(ratings, model, 2, 42)
+    got = {(r.kind, r.id): r.features for r in start.collect()}
+    assert got == {**{("u", k): [1.0, 2.0] for k in range(3)}, ("u", 9): initial("u", 9, 2), ("i", 7): initial("i", 7, 2)}
+    assert start._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
